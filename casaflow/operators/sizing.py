@@ -1,0 +1,27 @@
+"""Broadcast only what is proven to be small.
+
+A broadcast side is copied whole to every executor, so it needs a proven
+size bound.  ``broadcast_if_small`` proves one by counting at most
+``max_rows + 1`` rows of the side (a limit, so a large side stops early)
+and only then adds the hint.  Beyond the bound the join is left to the
+optimizer, which uses a shuffle join or, with adaptive execution, switches
+to a broadcast at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be broadcast explicitly.
+# Dimension rows here are short (a slug and a name, or a URL and a count).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    if df.isStreaming:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
