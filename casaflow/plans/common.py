@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casaflow import session
 from casaflow.operators import staging
 from casaflow.sources import tables
 
@@ -51,24 +50,5 @@ def mart_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for the tables one job run writes.
-
-    It lies under the session's checkpoint directory (``spark.checkpoint.dir``),
-    which a cluster points at shared storage.  A local session without one
-    gets a folder under the system's temporary directory; a cluster without
-    one is refused rather than writing to one machine's disk.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder: jobs write their tables there"
-            )
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="casaflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"casaflow-{name}-{uuid.uuid4().hex[:12]}")
+    """A new folder for the tables one job run writes (see ``casaflow.session``)."""
+    return session.new_work_dir(spark, name)

@@ -114,6 +114,7 @@ SCANNED_PAGE = StructType(
     [
         StructField("url", StringType()),
         StructField("attempt", IntegerType()),
+        StructField("is_timeout", BooleanType()),
         StructField("count_texts", ArrayType(StringType())),
         StructField("has_article", BooleanType()),
         StructField("has_detail", BooleanType()),
