@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from casaflow.functions import clean
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _neg_time(ts: str = "scraped_at") -> Column:
     """Descending order of a wall-clock timestamp as an ascending number
     (independent of the session time zone)."""
-    return -F.timestamp_diff("MICROSECOND", _EPOCH, F.col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return -F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
 
 
 def _nulls_last(c: Column) -> Column:
