@@ -7,10 +7,10 @@ from importlib import resources
 
 import pytest
 
-from casaflow.plans import analytics, crawl, ingest, reporting, snapshots
+from casaflow.plans import analytics, crawl, ingest, reporting, snapshots, streams
 from tests.oracle import assert_matches_oracle
 
-MODULES = (reporting, snapshots, ingest, crawl, analytics)
+MODULES = (reporting, snapshots, ingest, crawl, analytics, streams)
 
 
 def _named_queries():
