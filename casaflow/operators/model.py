@@ -53,7 +53,10 @@ class RentModel:
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Adds ``estimated_price`` to rows with the model's input columns."""
+        """Adds ``estimated_price`` to rows with the model's input columns.
+
+        Rows of an area the model was not trained on are left out.
+        """
         out = self.pipeline.transform(rows)
         return out.withColumnRenamed("prediction", "estimated_price").drop("area_idx", "area_vec", "features")
 
@@ -61,9 +64,9 @@ class RentModel:
 def fit_rent_model(train: DataFrame) -> RentModel:
     """Least-squares fit without weights or regularisation."""
     indexer = StringIndexer(
-        inputCol="geojson_name", outputCol="area_idx", stringOrderType="alphabetDesc", handleInvalid="keep"
+        inputCol="geojson_name", outputCol="area_idx", stringOrderType="alphabetDesc", handleInvalid="skip"
     )
-    encoder = OneHotEncoder(inputCols=["area_idx"], outputCols=["area_vec"], dropLast=True, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=["area_idx"], outputCols=["area_vec"], dropLast=True)
     assembler = VectorAssembler(inputCols=list(NUMERIC_TERMS) + ["area_vec"], outputCol="features")
     lr = LinearRegression(
         featuresCol="features",
