@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions.urls import area_of, page_url, seed_url
+from casaflow.session import materialize
 from casaflow.operators import pages as pg
 
 SUCCESS = "success"
@@ -155,7 +156,10 @@ def plan_ingest(
     seeds_only: bool = False,
     done: DataFrame | None = None,
 ) -> IngestPlan:
-    """Everything one run would do, as lazy DataFrames.
+    """Everything one run would do, as DataFrames.
+
+    The scanner pass over pending pages runs here, once, and its per-URL
+    result is written to the shared folder; everything else stays lazy.
 
     ``seeds_only=True`` processes the pending seeds and no children, as a run
     that stops after its first round does.  ``done`` may pass a done set
@@ -173,7 +177,9 @@ def plan_ingest(
         ),
         done,
     )
-    outcomes_all = url_outcomes(pg.scan_pages(todo), retries)
+    # The per-URL result feeds both the seeds' page counts and the children's
+    # outcomes; writing it once runs the Python pass exactly once.
+    outcomes_all = materialize(url_outcomes(pg.scan_pages(todo), retries), "url-outcomes")
 
     resolved = resolve_page_counts(seeds, done, outcomes_all.where("chosen_attempt is not null"))
     children = child_urls(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.operators.sizing import broadcast_if_small
@@ -12,6 +12,16 @@ from casaflow.operators.sizing import broadcast_if_small
 FILTER_SETTINGS = ("any", "yes", "no")
 _ALLOWED = {"any": (True, False), "yes": (True,), "no": (False,)}
 
+
+def _flag_filter(flag: str, setting: str | None) -> Column:
+    """Predicate of one filter: 'any' is ``flag IN (true, false)``, written as
+    ``flag IS NOT NULL`` so the optimizer can reduce it to a null test on the
+    stored column."""
+    allowed = _allowed(setting)
+    if allowed == (True, False):
+        return F.col(flag).isNotNull()
+    return F.col(flag) == F.lit(allowed[0])
+
 # The three amenity flags of the mart, in filter order.
 AMENITY_FLAGS = (("garage_filter", "has_garage"), ("lift_filter", "has_lift"), ("cave_filter", "is_cave"))
 
@@ -35,9 +45,9 @@ def filter_amenities(
     when no filter is chosen; the predicate is never skipped.
     """
     cond = (
-        F.col("has_garage").isin(*_allowed(garage))
-        & F.col("has_lift").isin(*_allowed(lift))
-        & F.col("is_cave").isin(*_allowed(cave))
+        _flag_filter("has_garage", garage)
+        & _flag_filter("has_lift", lift)
+        & _flag_filter("is_cave", cave)
     )
     return mart.where(cond)
 

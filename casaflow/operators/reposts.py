@@ -8,7 +8,7 @@ Links are built as stars, never as all pairs: every id of a shared key is
 linked to the key's smallest id, which is one aggregation per key.  The
 components then come from iterative minimum-label propagation with pointer
 jumping over those edges; each round is two joins and an aggregation keyed
-by node, and its result is checkpointed to cut the lineage.
+by node, and its result is written out to cut the lineage.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions.clean import detail_text
+from casaflow.session import materialize
 
 MAX_ROUNDS = 64
 
@@ -50,13 +51,16 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     neighbours, then jumps to its label's label.  Stops when no label
     changes; raises if ``max_rounds`` pass without convergence.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = materialize(
+        edges.select("src", "dst").unionByName(
+            edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        ),
+        "edges",
     )
     labels = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")).select(
         "node", F.least("node", "m").alias("label")
     )
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         prop = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
             F.col("src").alias("node")
@@ -67,7 +71,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         jump = step.alias("a").join(
             step.select(F.col("node").alias("l"), F.col("label").alias("ll")), F.col("a.label") == F.col("l"), "left"
         ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = jump.checkpoint(eager=True)
+        new = materialize(jump, "labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

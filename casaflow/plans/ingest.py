@@ -3,7 +3,7 @@
 A run reads captured pages, skips URLs already done this month, extracts the
 listings of the pages it chose and appends them to the raw listing log, then
 appends one job-log row per processed URL.  The done set is computed once
-and frozen with a reliable checkpoint before anything is written, so the
+and frozen as a written table before anything is written, so the
 appends of the run cannot change what the run decided.
 """
 
@@ -42,19 +42,18 @@ def run_ingest(
 ) -> RunResult:
     """One resumable monthly ingest run over captured pages.
 
-    Steps: create missing logs; read the done set once and checkpoint it;
-    plan the run and checkpoint its per-URL outcomes; append the listings,
+    Steps: create missing logs; read the done set once and store it;
+    plan the run and store its per-URL outcomes; append the listings,
     then the job rows, both stamped with ``as_of``.  Re-running in the same
     month redoes only URLs without a success row.
     """
-    session.ensure_checkpoint_dir(spark)
     logstore.init_tables(spark, logs)
     jobs = logstore.read_jobs(spark, logs)
-    done = frontier.done_set(jobs, as_of).checkpoint(eager=True)
+    done = session.materialize(frontier.done_set(jobs, as_of), "done-set")
     plan = frontier.plan_ingest(
         pages, area_map, jobs, as_of, base_url, municipality, seeds_only=seeds_only, done=done
     )
-    outcomes = plan.outcomes.checkpoint(eager=True)
+    outcomes = session.materialize(plan.outcomes, "run-outcomes")
     stamp = F.lit(as_of).cast("timestamp_ntz").alias("scraped_at")
     listings = frontier.listing_rows(outcomes).select("*", stamp)
     job_rows = frontier.job_rows(outcomes).select("*", stamp)
@@ -100,7 +99,9 @@ def done_set_this_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_parent_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeds without a success row this month."""
-    return _plan(spark, data_dir).pending_parents
+    seeds = frontier.seed_urls(common.area_map(spark, data_dir), common.PORTAL_BASE_URL, common.MUNICIPALITY)
+    done = frontier.done_set(common.jobs(spark, data_dir), common.RUN_AS_OF)
+    return frontier.pending(seeds, done).select("url", F.col("slug").alias("freguesia"))
 
 
 def resolved_parent_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

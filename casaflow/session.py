@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins and partition
 # counts from measured shuffle sizes and splits skewed join partitions.
@@ -38,11 +38,20 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable (reliable, on shared storage)."""
-    shared_dir(spark)
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared directory for one run's tables."""
     return os.path.join(shared_dir(spark), f"casaflow-{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared folder and
+    return the table read back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    only once (a checkpoint of an unpersisted DataFrame computes it twice),
+    and the stored table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
