@@ -48,7 +48,7 @@ def run_ingest(
     month redoes only URLs without a success row.
     """
     logstore.init_tables(spark, logs)
-    jobs = logstore.read_jobs(spark, logs)
+    jobs = logstore.read_jobs(spark, logs, month=dt.date(as_of.year, as_of.month, 1))
     done = session.materialize(frontier.done_set(jobs, as_of), "done-set")
     plan = frontier.plan_ingest(
         pages, area_map, jobs, as_of, base_url, municipality, seeds_only=seeds_only, done=done

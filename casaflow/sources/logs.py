@@ -68,21 +68,34 @@ def init_tables(spark: SparkSession, logs: LogTables) -> list[str]:
     return created
 
 
-def _read(spark: SparkSession, schema, path: str, history: str | None, name: str) -> DataFrame:
-    live = spark.read.schema(schema).parquet(path).drop(schemas.MONTH_PARTITION)
+def _read(
+    spark: SparkSession, schema, path: str, history: str | None, name: str, month: dt.date | None
+) -> DataFrame:
+    live = spark.read.schema(schema).parquet(path)
+    if month is not None:
+        # A filter on the partition column: only that month's folder is listed and read.
+        live = live.where(F.col(schemas.MONTH_PARTITION) == F.lit(month))
+    live = live.drop(schemas.MONTH_PARTITION)
     if history is None:
         return live
-    return tables.read_table(spark, history, name).unionByName(live)
+    old = tables.read_table(spark, history, name)
+    if month is not None:
+        start = dt.datetime(month.year, month.month, 1)
+        end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
+        old = old.where((F.col("scraped_at") >= F.lit(start)) & (F.col("scraped_at") < F.lit(end)))
+    return old.unionByName(live)
 
 
-def read_listings(spark: SparkSession, logs: LogTables) -> DataFrame:
-    """The whole raw listing log (history included)."""
-    return _read(spark, schemas.RAW_LISTINGS, logs.listings_path, logs.history, "raw_listings")
+def read_listings(spark: SparkSession, logs: LogTables, month: dt.date | None = None) -> DataFrame:
+    """The raw listing log (history included); one calendar month if ``month``
+    is given, read from that month's partition only."""
+    return _read(spark, schemas.RAW_LISTINGS, logs.listings_path, logs.history, "raw_listings", month)
 
 
-def read_jobs(spark: SparkSession, logs: LogTables) -> DataFrame:
-    """The whole job log (history included)."""
-    return _read(spark, schemas.SCRAPE_JOBS, logs.jobs_path, logs.history, "scrape_jobs")
+def read_jobs(spark: SparkSession, logs: LogTables, month: dt.date | None = None) -> DataFrame:
+    """The job log (history included); one calendar month if ``month`` is
+    given, read from that month's partition only."""
+    return _read(spark, schemas.SCRAPE_JOBS, logs.jobs_path, logs.history, "scrape_jobs", month)
 
 
 def _stamp(df: DataFrame, schema, as_of: dt.datetime | None) -> DataFrame:
