@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import DateType, StructField, StructType
 
 from casaflow import schemas
 from casaflow.functions.clean import month_start
@@ -71,7 +72,10 @@ def init_tables(spark: SparkSession, logs: LogTables) -> list[str]:
 def _read(
     spark: SparkSession, schema, path: str, history: str | None, name: str, month: dt.date | None
 ) -> DataFrame:
-    live = spark.read.schema(schema).parquet(path)
+    # The partition column is declared so that it exists even before the
+    # first append has created a month folder.
+    stored = StructType(schema.fields + [StructField(schemas.MONTH_PARTITION, DateType())])
+    live = spark.read.schema(stored).parquet(path)
     if month is not None:
         # A filter on the partition column: only that month's folder is listed and read.
         live = live.where(F.col(schemas.MONTH_PARTITION) == F.lit(month))

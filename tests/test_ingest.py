@@ -169,3 +169,21 @@ def test_mart_export_replaces(spark, sf0001, scratch):
     logstore.export_mart(mart, target)
     again = logstore.export_mart(mart, target)
     assert again.count() == mart.count()
+
+
+def test_monthly_refresh_reports_the_grown_log(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from casaflow.operators import report, staging
+
+    got = {r.freguesia: r for r in ingest.monthly_refresh_end_to_end(spark, sf001).collect()}
+    new = ingest._plan(spark, sf001).listings().withColumn(
+        "scraped_at", F.lit(AS_OF).cast("timestamp_ntz")
+    )
+    grown = common.raw(spark, sf001).unionByName(new)
+    mart = staging.build_mart(staging.clean_listings(grown), common.area_map(spark, sf001))
+    want = {r.freguesia: r for r in report.area_summary_filtered(mart).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k].number_of_listings == want[k].number_of_listings
+        assert got[k].avg_price == pytest.approx(want[k].avg_price)
