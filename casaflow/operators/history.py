@@ -264,3 +264,60 @@ def run_changes(run_rows: DataFrame, last_month: DataFrame) -> DataFrame:
         F.sum("n_gone").cast("bigint").alias("n_gone"),
         F.sum("n_repriced").cast("bigint").alias("n_repriced"),
     )
+
+
+def supply_turnover(raw: DataFrame) -> DataFrame:
+    """Per area slug and month: listings seen, listings seen for the first
+    time, and listings seen for the last time (before the latest month).
+
+    Arrivals and departures use the same first and last sightings as the
+    new and delisted counts, so the three columns add up across months.
+    """
+    month_cols = [
+        clean.listing_year("scraped_at").alias("listing_year"),
+        clean.listing_month("scraped_at").alias("listing_month"),
+    ]
+    seen = raw.groupBy("freguesia", *month_cols).agg(F.countDistinct("id").alias("n_listed"))
+    keys = ["freguesia", "listing_year", "listing_month"]
+    new = new_per_month(raw)
+    gone = delisted_per_month(raw)
+    out = seen.join(new, keys, "left").join(gone, keys, "left")
+    return out.select(
+        *keys,
+        "n_listed",
+        F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
+        F.coalesce("n_gone", F.lit(0)).cast("bigint").alias("n_gone"),
+    )
+
+
+def price_drop_share(raw: DataFrame) -> DataFrame:
+    """Per area slug and month: listings with a known price in both that
+    month and their previous seen month, and how many of them got cheaper.
+
+    The area is the one of the listing's latest sighting in the month.
+    """
+    s = raw.select("id", "freguesia", "scraped_at", clean.price("price").alias("price_c"))
+    months = s.groupBy(
+        "id",
+        clean.listing_year("scraped_at").alias("listing_year"),
+        clean.listing_month("scraped_at").alias("listing_month"),
+    ).agg(
+        F.min_by(
+            F.struct(F.col("price_c").alias("month_price"), "freguesia"),
+            F.struct(_neg_time(), _nulls_last(F.col("price_c")), F.col("freguesia")),
+        ).alias("m")
+    )
+    w = Window.partitionBy("id").orderBy("listing_year", "listing_month")
+    paired = months.select(
+        "id",
+        "listing_year",
+        "listing_month",
+        F.col("m.freguesia").alias("freguesia"),
+        F.col("m.month_price").alias("price"),
+        F.lag("m.month_price").over(w).alias("prev_price"),
+    ).where(F.col("price").isNotNull() & F.col("prev_price").isNotNull())
+    g = paired.groupBy("freguesia", "listing_year", "listing_month").agg(
+        F.count(F.lit(1)).alias("n_compared"),
+        F.count(F.when(F.col("price") < F.col("prev_price"), 1)).alias("n_dropped"),
+    )
+    return g.withColumn("drop_share", (F.col("n_dropped") / F.col("n_compared")).cast("double"))

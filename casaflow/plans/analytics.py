@@ -188,3 +188,14 @@ def rent_estimate_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids that look like reposts of one property, grouped."""
     return reposts.repost_groups(common.raw(spark, data_dir))
+
+
+def area_supply_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings on offer, arriving and leaving, per area slug and month."""
+    return history.supply_turnover(common.raw(spark, data_dir))
+
+
+def area_price_drop_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listings whose rent fell against their previous seen month,
+    per area slug and month."""
+    return history.price_drop_share(common.raw(spark, data_dir))
