@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casaflow import schemas
+from casaflow.functions.htmlscan import scan
 from casaflow.functions.urls import area_of
+from casaflow.session import ship_by_value
 
 # The portal shows this many listings per result page.
 PAGE_SIZE = 30
@@ -47,8 +49,6 @@ _SCAN_FIELDS = [
 
 def _scanner(keep: list[str]):
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from casaflow.functions.htmlscan import scan
-
         for batch in batches:
             found = {name: [] for name, _ in _SCAN_FIELDS}
             for html in batch.column("html").to_pylist():
@@ -79,6 +79,7 @@ def scan_pages(pages: DataFrame) -> DataFrame:
         [f for f in pages.schema.fields if f.name != "html"]
         + [f for f in schemas.SCANNED_PAGE.fields if f.name not in ("url", "attempt")]
     )
+    ship_by_value()
     return pages.mapInArrow(_scanner(keep), out_schema)
 
 

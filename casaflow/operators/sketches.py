@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casaflow.session import ship_by_value
+
 # Counters per task.
 DEFAULT_COUNTERS = 5000
 
@@ -74,6 +76,7 @@ def top_phrases(
     exceeds N / 50 - N / 5001, which fewer than 50.5 phrases can reach.
     """
     phrases = raw.select(F.explode("detail").alias("phrase")).where(F.col("phrase").isNotNull())
+    ship_by_value()
     summaries = phrases.mapInArrow(_misra_gries(counters), "phrase string, est long, n_total long")
     merged = summaries.groupBy("phrase").agg(F.sum("est").alias("est_n"), F.sum("n_total").alias("n_total"))
     total = merged.where(F.col("phrase").isNull()).select(F.sum("n_total")).scalar()

@@ -55,3 +55,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def ship_by_value() -> None:
+    """Send the package's row-level Python to the workers inside the task.
+
+    Functions that run in Python workers (the page scanner, the phrase
+    summaries) are pickled by value together with what they use from this
+    package, so executors need only PySpark, pyarrow and pandas installed,
+    not this package.
+    """
+    from pyspark import cloudpickle
+
+    from casaflow.functions import htmlscan
+    from casaflow.operators import pages, sketches
+
+    for module in (htmlscan, pages, sketches):
+        cloudpickle.register_pickle_by_value(module)

@@ -36,9 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Captured result pages ``(url, attempt, fetched_at, html)``.
 
-    ``fmt='parquet'`` reads a snapshot table.  ``fmt='files'`` reads a folder of
-    UTF-8 HTML files plus a ``manifest.csv`` (file_name, url, attempt,
-    fetched_at) beside them; each file becomes the ``html`` of its manifest row.
+    ``fmt='parquet'`` reads a snapshot table.  ``fmt='files'`` reads a folder
+    holding ``pages/`` (one UTF-8 HTML file per capture) and ``manifest.csv``
+    (header ``file_name,url,attempt,fetched_at``); each manifest row gets the
+    whole text of its file as ``html``, and a row whose file is missing gets
+    NULL, like a timed-out fetch.
     """
     if fmt == "parquet":
         return spark.read.schema(schemas.PAGE_SNAPSHOTS).parquet(path)
@@ -48,21 +50,19 @@ def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
     manifest = (
         spark.read.option("header", True)
+        .option("encoding", "UTF-8")
         .schema("file_name string, url string, attempt int, fetched_at timestamp_ntz")
         .csv(os.path.join(path, "manifest.csv"))
     )
     files = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", "*.html")
-        .text(path)
+        spark.read.option("pathGlobFilter", "*.html")
+        .text(os.path.join(path, "pages"), wholetext=True)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("value").alias("html"),
         )
     )
-    return manifest.join(files, "file_name", "left").select(
-        "url", "attempt", "fetched_at", "html"
-    )
+    return manifest.join(files, "file_name", "left").select("url", "attempt", "fetched_at", "html")
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
