@@ -187,3 +187,35 @@ def test_monthly_refresh_reports_the_grown_log(spark, sf001):
     for k in want:
         assert got[k].number_of_listings == want[k].number_of_listings
         assert got[k].avg_price == pytest.approx(want[k].avg_price)
+
+
+def test_two_refreshes_do_not_double_the_models(spark, sf0001, scratch):
+    models = logstore.ModelTables.under(scratch)
+    raw = common.raw(spark, sf0001)
+    areas = common.area_map(spark, sf0001)
+    _, first = ingest.rebuild_models(spark, raw, areas, models)
+    n = first.count()
+    stg, second = ingest.rebuild_models(spark, raw, areas, models)
+    assert second.count() == n
+    assert stg.count() == raw.count()
+
+
+def test_new_month_makes_every_seed_pending(spark, sf0001):
+    from casaflow.operators import frontier as fr
+
+    seeds = fr.seed_urls(common.area_map(spark, sf0001), common.PORTAL_BASE_URL, common.MUNICIPALITY)
+    done = fr.done_set(common.jobs(spark, sf0001), dt.datetime(2025, 2, 1))
+    assert fr.pending(seeds, done).count() == seeds.count()
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from casaflow.operators import history, report, staging
+
+    raw = common.raw(spark, sf001)
+    areas = common.area_map(spark, sf001)
+    for parts in (1, 7):
+        shuffled = raw.repartition(parts)
+        a = sorted(report.area_summary(staging.build_mart(staging.clean_listings(shuffled), areas)).collect())
+        b = sorted(report.area_summary(staging.build_mart(staging.clean_listings(raw), areas)).collect())
+        assert [(r.freguesia, r.number_of_listings) for r in a] == [(r.freguesia, r.number_of_listings) for r in b]
+        assert sorted(history.latest_state(shuffled).collect()) == sorted(history.latest_state(raw).collect())
