@@ -77,5 +77,12 @@ def fit_rent_model(train: DataFrame) -> RentModel:
         standardization=False,
         fitIntercept=True,
     )
-    pipeline = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
-    return RentModel(pipeline, int(pipeline.stages[-1].summary.numInstances))
+    # The fit reads its input several times (area labels, cross-products,
+    # row count); keep the rows only for the duration of the fit.
+    train = train.persist()
+    try:
+        pipeline = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
+        n_train = int(pipeline.stages[-1].summary.numInstances)
+    finally:
+        train.unpersist()
+    return RentModel(pipeline, n_train)

@@ -66,17 +66,16 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             F.col("src").alias("node")
         ).agg(F.min("label").alias("nlabel"))
         step = labels.join(prop, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
         )
         jump = step.alias("a").join(
             step.select(F.col("node").alias("l"), F.col("label").alias("ll")), F.col("a.label") == F.col("l"), "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = materialize(jump, "labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        ).select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
+        stored = materialize(jump, "labels")
+        labels = stored.select("node", "label")
+        if stored.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 

@@ -25,3 +25,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its input yields fewer
+    partitions than the cluster runs at once.
+
+    A table stored as one large row group is read by a single task, which
+    would then do all the per-row cleaning alone.  Inputs that already split
+    into enough partitions (any large table) are returned unchanged, so no
+    shuffle is added where the scan gives enough parallelism.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

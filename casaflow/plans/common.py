@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casaflow import session
 from casaflow.operators import staging
+from casaflow.operators.sizing import spread
 from casaflow.sources import tables
 
 # The portal's search pages and the municipality the areas belong to.
@@ -20,7 +21,9 @@ RUN_AS_OF = dt.datetime(2025, 1, 15, 0, 0, 0)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "raw_listings")
+    """The raw listing log, spread over the cluster if its files give too
+    few partitions for the per-row cleaning."""
+    return spread(tables.read_table(spark, data_dir, "raw_listings"))
 
 
 def jobs(spark: SparkSession, data_dir: str) -> DataFrame:
