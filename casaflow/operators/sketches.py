@@ -35,24 +35,27 @@ MIN_SHARE_DIVISOR = 500
 
 def _misra_gries(k: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pandas as pd
+        import heapq
 
-        counters = pd.Series(dtype="int64")
+        import pyarrow.compute as pc
+
+        counters: dict[str, int] = {}
         total = 0
         for batch in batches:
-            phrases = batch.column("phrase").to_pandas()
-            counts = phrases.value_counts()
-            total += int(counts.sum())
-            counters = counters.add(counts, fill_value=0).astype("int64")
+            counts = pc.value_counts(batch.column("phrase")).to_pylist()
+            for entry in counts:
+                phrase, n = entry["values"], entry["counts"]
+                counters[phrase] = counters.get(phrase, 0) + n
+                total += n
             if len(counters) > k:
-                cut = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters - cut
-                counters = counters[counters > 0]
+                cut = heapq.nlargest(k + 1, counters.values())[-1]
+                counters = {p: c - cut for p, c in counters.items() if c > cut}
+        phrases = list(counters)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(list(counters.index) + [None], type=pa.string()),
-                pa.array(list(counters.values) + [0], type=pa.int64()),
-                pa.array([0] * len(counters) + [total], type=pa.int64()),
+                pa.array(phrases + [None], type=pa.string()),
+                pa.array([counters[p] for p in phrases] + [0], type=pa.int64()),
+                pa.array([0] * len(phrases) + [total], type=pa.int64()),
             ],
             names=["phrase", "est", "n_total"],
         )

@@ -31,7 +31,9 @@ def jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "page_snapshots")
+    """Captured pages, spread over the cluster if their files give too few
+    partitions for the HTML pass."""
+    return spread(tables.read_table(spark, data_dir, "page_snapshots"))
 
 
 def area_map(spark: SparkSession, data_dir: str) -> DataFrame:
