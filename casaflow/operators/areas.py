@@ -132,18 +132,20 @@ def rank_by_rent_month(trend: DataFrame) -> DataFrame:
 
 def rent_change_mom(trend: DataFrame) -> DataFrame:
     """Change of average rent against the same area's previous calendar
-    month; no value when that month is absent."""
-    idx = F.col("listing_year") * 12 + F.col("listing_month") - 1
-    cur = trend.select("geojson_name", "listing_year", "listing_month", "avg_price", idx.alias("m"))
-    prev = trend.select(
-        "geojson_name", (idx + 1).alias("m"), F.col("avg_price").alias("prev_avg_price")
-    )
-    j = cur.join(prev, ["geojson_name", "m"], "left")
+    month; no value when that month is absent.
+
+    A lag over each area's months (a few dozen rows per area), instead of a
+    self-join that would compute the trend twice.
+    """
+    idx = F.col("listing_year") * 12 + F.col("listing_month")
+    w = Window.partitionBy("geojson_name").orderBy(idx)
+    prev = F.when(F.lag(idx).over(w) == idx - 1, F.lag("avg_price").over(w))
+    with_prev = trend.select("geojson_name", "listing_year", "listing_month", "avg_price", prev.alias("prev_avg_price"))
     change = F.when(
         F.col("prev_avg_price") != 0,
         100 * (F.col("avg_price") - F.col("prev_avg_price")) / F.col("prev_avg_price"),
     )
-    return j.select(
+    return with_prev.select(
         "geojson_name",
         "listing_year",
         "listing_month",

@@ -166,7 +166,8 @@ def plan_ingest(
     computed (and frozen) beforehand; otherwise it is derived from ``jobs``.
     """
     if done is None:
-        done = done_set(jobs, as_of)
+        # Used by three anti-joins; stored once (it is one row per done URL).
+        done = materialize(done_set(jobs, as_of), "done-set")
     seeds = seed_urls(area_map, base_url, municipality)
     pending_parents = pending(seeds, done).select("url", F.col("slug").alias("freguesia"))
 

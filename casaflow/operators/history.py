@@ -271,17 +271,32 @@ def supply_turnover(raw: DataFrame) -> DataFrame:
     time, and listings seen for the last time (before the latest month).
 
     Arrivals and departures use the same first and last sightings as the
-    new and delisted counts, so the three columns add up across months.
+    new and delisted counts; both come from one aggregation per listing.
     """
     month_cols = [
         clean.listing_year("scraped_at").alias("listing_year"),
         clean.listing_month("scraped_at").alias("listing_month"),
     ]
-    seen = raw.groupBy("freguesia", *month_cols).agg(F.countDistinct("id").alias("n_listed"))
     keys = ["freguesia", "listing_year", "listing_month"]
-    new = new_per_month(raw)
-    gone = delisted_per_month(raw)
-    out = seen.join(new, keys, "left").join(gone, keys, "left")
+    seen = raw.groupBy("freguesia", *month_cols).agg(F.countDistinct("id").alias("n_listed"))
+    ends = raw.groupBy("id").agg(
+        F.min(F.struct("scraped_at", "freguesia")).alias("f"),
+        F.min_by(F.struct("scraped_at", "freguesia"), F.struct(_neg_time(), "freguesia")).alias("l"),
+    )
+    latest = latest_month(raw)
+    events = ends.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("f.scraped_at").alias("scraped_at"), F.col("f.freguesia").alias("freguesia"), F.lit("new").alias("kind")),
+                F.struct(F.col("l.scraped_at").alias("scraped_at"), F.col("l.freguesia").alias("freguesia"), F.lit("gone").alias("kind")),
+            )
+        ).alias("e")
+    ).select("e.*").where((F.col("kind") == "new") | (_month_index() < latest))
+    moves = events.groupBy("freguesia", *month_cols).agg(
+        F.count(F.when(F.col("kind") == "new", 1)).alias("n_new"),
+        F.count(F.when(F.col("kind") == "gone", 1)).alias("n_gone"),
+    )
+    out = seen.join(moves, keys, "left")
     return out.select(
         *keys,
         "n_listed",
