@@ -225,41 +225,46 @@ def run_changes(run_rows: DataFrame, last_month: DataFrame) -> DataFrame:
     A listing's run price is its smallest non-null run price; its last-month
     price the cleaned price of its latest row (smallest non-null on ties).
     New and repriced count under the run row's area, gone under last
-    month's area.
+    month's area.  One aggregation per listing gathers both sides (the area
+    sets it keeps are bounded by the number of areas), then one per area.
     """
-    run = run_rows.select("id", "freguesia", clean.price("price").alias("price_c"))
-    prev = last_month.select("id", "freguesia", "scraped_at", clean.price("price").alias("price_c"))
-    run_price = run.groupBy("id").agg(F.min("price_c").alias("run_price"))
-    prev_price = prev.groupBy("id").agg(
-        F.min_by("price_c", F.struct(_neg_time(), _nulls_last(F.col("price_c")))).alias("prev_price")
+    run = run_rows.select(
+        "id", "freguesia", clean.price("price").alias("price_c"),
+        F.lit(None).cast("timestamp_ntz").alias("scraped_at"), F.lit(True).alias("is_run"),
     )
-    run_area = run.select("freguesia", "id").distinct()
-    prev_area = prev.select("freguesia", "id").distinct()
-
-    new = run_area.join(prev_price.select("id"), "id", "left_anti").select(
-        "freguesia", F.lit(1).alias("n_new"), F.lit(0).alias("n_gone"), F.lit(0).alias("n_repriced")
+    prev = last_month.select(
+        "id", "freguesia", clean.price("price").alias("price_c"), "scraped_at", F.lit(False).alias("is_run")
     )
-    gone = prev_area.join(run_price.select("id"), "id", "left_anti").select(
-        "freguesia", F.lit(0).alias("n_new"), F.lit(1).alias("n_gone"), F.lit(0).alias("n_repriced")
+    per_id = run.unionByName(prev).groupBy("id").agg(
+        F.min(F.when(F.col("is_run"), F.col("price_c"))).alias("run_price"),
+        F.min_by(
+            F.when(~F.col("is_run"), F.col("price_c")),
+            # Last month's rows first (is_run false), then latest, then cheapest.
+            F.struct(F.col("is_run"), _neg_time(), _nulls_last(F.col("price_c"))),
+        ).alias("prev_price"),
+        F.max(F.col("is_run").cast("int")).alias("has_run"),
+        F.max((~F.col("is_run")).cast("int")).alias("has_prev"),
+        F.collect_set(F.when(F.col("is_run"), F.col("freguesia"))).alias("run_areas"),
+        F.collect_set(F.when(~F.col("is_run"), F.col("freguesia"))).alias("prev_areas"),
     )
     repriced = (
-        run_area.join(run_price, "id")
-        .join(prev_price, "id")
-        .where(
-            F.col("run_price").isNotNull()
-            & F.col("prev_price").isNotNull()
-            & (F.col("run_price") != F.col("prev_price"))
-        )
-        .select("freguesia", F.lit(0).alias("n_new"), F.lit(0).alias("n_gone"), F.lit(1).alias("n_repriced"))
+        F.col("run_price").isNotNull()
+        & F.col("prev_price").isNotNull()
+        & (F.col("run_price") != F.col("prev_price"))
+    )
+    run_side = per_id.select(
+        F.explode("run_areas").alias("freguesia"),
+        (F.col("has_prev") == 0).cast("int").alias("n_new"),
+        F.lit(0).alias("n_gone"),
+        ((F.col("has_prev") == 1) & repriced).cast("int").alias("n_repriced"),
     )
-    present = (
-        run_area.select("freguesia")
-        .unionByName(prev_area.select("freguesia"))
-        .distinct()
-        .select("freguesia", F.lit(0).alias("n_new"), F.lit(0).alias("n_gone"), F.lit(0).alias("n_repriced"))
+    prev_side = per_id.select(
+        F.explode("prev_areas").alias("freguesia"),
+        F.lit(0).alias("n_new"),
+        (F.col("has_run") == 0).cast("int").alias("n_gone"),
+        F.lit(0).alias("n_repriced"),
     )
-    all_rows = present.unionByName(new).unionByName(gone).unionByName(repriced)
-    return all_rows.groupBy("freguesia").agg(
+    return run_side.unionByName(prev_side).groupBy("freguesia").agg(
         F.sum("n_new").cast("bigint").alias("n_new"),
         F.sum("n_gone").cast("bigint").alias("n_gone"),
         F.sum("n_repriced").cast("bigint").alias("n_repriced"),

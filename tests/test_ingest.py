@@ -219,3 +219,53 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         b = sorted(report.area_summary(staging.build_mart(staging.clean_listings(raw), areas)).collect())
         assert [(r.freguesia, r.number_of_listings) for r in a] == [(r.freguesia, r.number_of_listings) for r in b]
         assert sorted(history.latest_state(shuffled).collect()) == sorted(history.latest_state(raw).collect())
+
+
+def _clean_price(text):
+    if text is None:
+        return None
+    digits = re.sub(r"[^0-9]", "", text)
+    if not digits or int(digits) > 2147483647:
+        return None
+    return int(digits)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_listing_changes_match_plain_python(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    run_rows, _ = sequential_crawl(data_dir)
+    raw = pq.read_table(os.path.join(data_dir, "raw_listings.parquet")).to_pylist()
+    dec = [r for r in raw if dt.datetime(2024, 12, 1) <= r["scraped_at"] < dt.datetime(2025, 1, 1)]
+    run_price, run_areas = {}, {}
+    for lid, price, _t, _d, _g, area in run_rows:
+        p = _clean_price(price)
+        if p is not None:
+            run_price[lid] = min(run_price.get(lid, p), p)
+        run_price.setdefault(lid, None)
+        run_areas.setdefault(area, set()).add(lid)
+    prev_price, prev_areas = {}, {}
+    for lid in {r["id"] for r in dec}:
+        rows = [r for r in dec if r["id"] == lid]
+        latest = max(r["scraped_at"] for r in rows)
+        prices = [_clean_price(r["price"]) for r in rows if r["scraped_at"] == latest]
+        known = [p for p in prices if p is not None]
+        prev_price[lid] = min(known) if known else None
+    for r in dec:
+        prev_areas.setdefault(r["freguesia"], set()).add(r["id"])
+    want = {}
+    for area in set(run_areas) | set(prev_areas):
+        ids = run_areas.get(area, set())
+        want[area] = (
+            sum(1 for i in ids if i not in prev_price),
+            sum(1 for i in prev_areas.get(area, set()) if i not in run_price),
+            sum(
+                1
+                for i in ids
+                if i in prev_price
+                and run_price[i] is not None
+                and prev_price[i] is not None
+                and run_price[i] != prev_price[i]
+            ),
+        )
+    got = {r.freguesia: (r.n_new, r.n_gone, r.n_repriced) for r in ingest.run_listing_changes(spark, data_dir).collect()}
+    assert got == want
