@@ -168,3 +168,54 @@ def test_first_good_attempt_ignores_attempts_after_three(spark):
     assert got == {"u1": (2, 3, True), "u2": (None, None, False)}
     stats = {r.url: r.late_good for r in pg.attempt_stats(pg.scan_pages(df.withColumnRenamed("html", "html"))).collect()}
     assert stats == {"u1": False, "u2": True}
+
+
+def _strip_tags(x):
+    import html as H
+    import re
+
+    x = re.sub(r"<!--.*?-->", "\x00", x, flags=re.S)
+    return "".join(H.unescape(p).strip() for p in re.split(r"<[^>]+>|\x00", x))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scanner_agrees_with_pattern_extraction_on_captured_pages(folder):
+    """On the captured pages, whose markup is regular, a pattern-based
+    extraction of the container's articles gives the scanner's fields."""
+    import html as H
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), folder, "page_snapshots.parquet")
+    checked = 0
+    for r in pq.read_table(path).to_pylist():
+        h = r["html"]
+        if not h:
+            continue
+        s = htmlscan.scan(h)
+        m = re.search(r'<section[^>]*class="[^"]*\bitems-container\b[^"]*"[^>]*>(.*?)</section>', h, flags=re.S)
+        if not m:
+            assert not s["has_container"]
+            continue
+        want = []
+        for a in re.split(r"(?=<article[^>]*data-element-id)", m.group(1))[1:]:
+            lid = re.search(r'data-element-id="([^"]*)"', a).group(1)
+            pm = re.search(r'<span class="item-price h2-simulated">(.*?)</span></div>', a, flags=re.S)
+            tm = re.search(r'<a class="item-link"[^>]*?title="([^"]*)"', a)
+            dm = re.search(r'<div class="item-detail-char">(.*?)</div>', a, flags=re.S)
+            det = (
+                [_strip_tags(x) for x in re.findall(r'<span class="item-detail">(.*?)</span>(?=<span class="item-detail">|$)', dm.group(1), flags=re.S)]
+                if dm
+                else []
+            )
+            gm = re.search(r'<div class="listing-tags-container">(.*?)</div>', a, flags=re.S)
+            tags = [_strip_tags(x) for x in re.findall(r'<span class="listing-tags">(.*?)</span>', gm.group(1), flags=re.S)] if gm else []
+            want.append((lid, _strip_tags(pm.group(1)) if pm else None, H.unescape(tm.group(1)) if tm else None, det, tags))
+        got = [(i["id"], i["price"], i["title"], i["detail"], i["tags"]) for i in s["items"]]
+        assert got == want, r["url"]
+        checked += len(want)
+    assert checked > 0
