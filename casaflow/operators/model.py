@@ -34,17 +34,17 @@ def training_rows(mart: DataFrame) -> DataFrame:
 
 @dataclass
 class RentModel:
-    pipeline: PipelineModel
+    fitted: PipelineModel
     n_train: int
 
     @property
     def area_labels(self) -> list[str]:
         # Areas are indexed in descending code-point order and the last index
         # (the first area in code-point order) is the dropped baseline.
-        return list(self.pipeline.stages[0].labelsArray[0])[:-1]
+        return list(self.fitted.stages[0].labelsArray[0])[:-1]
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        lr = self.pipeline.stages[-1]
+        lr = self.fitted.stages[-1]
         coefs = [float(x) for x in lr.coefficients]
         names = list(NUMERIC_TERMS) + [f"area:{a}" for a in self.area_labels]
         rows = [("intercept", float(lr.intercept))] + list(zip(names, coefs))
@@ -57,7 +57,7 @@ class RentModel:
 
         Rows of an area the model was not trained on are left out.
         """
-        out = self.pipeline.transform(rows)
+        out = self.fitted.transform(rows)
         return out.withColumnRenamed("prediction", "estimated_price").drop("area_idx", "area_vec", "features")
 
 
@@ -81,8 +81,8 @@ def fit_rent_model(train: DataFrame) -> RentModel:
     # row count); keep the rows only for the duration of the fit.
     train = train.persist()
     try:
-        pipeline = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
-        n_train = int(pipeline.stages[-1].summary.numInstances)
+        fitted = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
+        n_train = int(fitted.stages[-1].summary.numInstances)
     finally:
         train.unpersist()
-    return RentModel(pipeline, n_train)
+    return RentModel(fitted, n_train)

@@ -39,7 +39,7 @@ def article(id="3", title="Casa 3 &amp; terraço", price="1.450", details=("T3",
     return ARTICLE.format(id=id, title=title, price=price, details=d, tags=t)
 
 
-def test_reference_page():
+def test_sample_result_page():
     html = page(articles=article(details=("T3", "46 m² área bruta", "2º andar com elevador"), tags=["Novo"]))
     out = htmlscan.scan(html)
     assert out["count_texts"] == ["4310", "62"]
