@@ -16,9 +16,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 1024 * 1024),
+    # Streaming state (seen rows, running aggregates) on local disk of each
+    # executor, backed up to the checkpoint, instead of on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
+def apply_recommended(spark: SparkSession) -> None:
+    """Set ``RECOMMENDED_CONF`` on a running session (SQL settings only)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, which must be shared storage.
 

@@ -1,5 +1,10 @@
 """Structured Streaming versions of the incremental jobs.
 
+The ``run_*`` functions process what has arrived and stop
+(``available_now=True``), or start the query on a ten-second trigger and
+return at once (``available_now=False``); it then runs until stopped
+through ``spark.streams``, and the returned sink table grows as it runs.
+
 Each job reads a folder of Parquet files as a stream, keeps its progress
 (and, for aggregations and de-duplication, its state) in a checkpoint
 folder, and writes to a sink folder.  Restarting with the same checkpoint
@@ -60,6 +65,14 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def _start(writer, available_now: bool) -> None:
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    else:
+        # Keeps running in the background; stop it through spark.streams.
+        writer.trigger(processingTime="10 seconds").start()
+
+
 def _run_append(df: DataFrame, paths: StreamPaths, available_now: bool = True) -> None:
     writer = (
         df.writeStream.format("parquet")
@@ -67,8 +80,7 @@ def _run_append(df: DataFrame, paths: StreamPaths, available_now: bool = True) -
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    writer.start().awaitTermination()
+    _start(writer, available_now)
 
 
 def _run_complete(df: DataFrame, paths: StreamPaths, available_now: bool = True) -> None:
@@ -83,8 +95,7 @@ def _run_complete(df: DataFrame, paths: StreamPaths, available_now: bool = True)
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("complete")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    writer.start().awaitTermination()
+    _start(writer, available_now)
 
 
 def read_sink(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
@@ -141,9 +152,9 @@ def distinct_sightings(raw: DataFrame) -> DataFrame:
 # Jobs --------------------------------------------------------------------------
 
 
-def run_snapshot_listings(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
+def run_snapshot_listings(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
     """Extract listings as pages arrive; append them to the sink table."""
-    _run_append(snapshot_listings(source), paths)
+    _run_append(snapshot_listings(source), paths, available_now)
     return read_sink(spark, paths, _extract_schema())
 
 
@@ -158,8 +169,8 @@ def _extract_schema() -> StructType:
     )
 
 
-def run_area_month_counts(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
-    _run_complete(area_month_counts(source), paths)
+def run_area_month_counts(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
+    _run_complete(area_month_counts(source), paths, available_now)
     return read_sink(
         spark,
         paths,
@@ -169,13 +180,15 @@ def run_area_month_counts(spark: SparkSession, source: DataFrame, paths: StreamP
     )
 
 
-def run_done_set(spark: SparkSession, source: DataFrame, paths: StreamPaths, as_of) -> DataFrame:
-    _run_complete(frontier.done_set(source, as_of), paths)
+def run_done_set(
+    spark: SparkSession, source: DataFrame, paths: StreamPaths, as_of, available_now: bool = True
+) -> DataFrame:
+    _run_complete(frontier.done_set(source, as_of), paths, available_now)
     return read_sink(spark, paths, StructType.fromDDL("url string, page_count int"))
 
 
-def run_capture_health(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
-    _run_complete(capture_health_hourly(source), paths)
+def run_capture_health(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
+    _run_complete(capture_health_hourly(source), paths, available_now)
     return read_sink(
         spark,
         paths,
@@ -185,14 +198,16 @@ def run_capture_health(spark: SparkSession, source: DataFrame, paths: StreamPath
     )
 
 
-def run_sighting_dedup(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
-    _run_append(distinct_sightings(source), paths)
+def run_sighting_dedup(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
+    _run_append(distinct_sightings(source), paths, available_now)
     return read_sink(spark, paths, schemas.RAW_LISTINGS)
 
 
-def run_mart_append(spark: SparkSession, source: DataFrame, area_map: DataFrame, paths: StreamPaths) -> DataFrame:
+def run_mart_append(
+    spark: SparkSession, source: DataFrame, area_map: DataFrame, paths: StreamPaths, available_now: bool = True
+) -> DataFrame:
     """Clean raw rows as they arrive, join them to the (static) area map and
     append them to the mart table."""
     mart = staging.build_mart(staging.clean_listings(source), area_map)
-    _run_append(mart, paths)
+    _run_append(mart, paths, available_now)
     return read_sink(spark, paths, schemas.MART)
