@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from casaflow import schemas
 from casaflow.functions.htmlscan import scan
 from casaflow.functions.urls import area_of
-from casaflow.session import ship_by_value
+from casaflow.session import materialize, ship_by_value
 
 # The portal shows this many listings per result page.
 PAGE_SIZE = 30
@@ -246,17 +246,27 @@ def attempt_stats(scanned_with_time: DataFrame, retries: int = MAX_ATTEMPTS) ->
 
 def listing_count_check(scanned: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Chosen pages with a container that hold fewer listings than a full
-    page although they are not their area's last page."""
+    page although they are not their area's last page.
+
+    Each page is compared with its seed's chosen page, so the chosen pages
+    are used twice; they are stored once (without their items) to run the
+    HTML pass a single time.
+    """
     from casaflow.functions.urls import page_number_of, seed_of
 
-    chosen = chosen_pages(scanned, page_size=page_size)
+    chosen = materialize(
+        chosen_pages(scanned, page_size=page_size).select(
+            "url", "page_count", "has_container", F.size("items").cast("int").alias("n_articles")
+        ),
+        "chosen-pages",
+    )
     seeds = chosen.select(
         F.col("url").alias("seed_url"), F.col("page_count").alias("area_pages")
     )
     pages = chosen.where("has_container").select(
         "url",
         page_number_of("url").alias("page_number"),
-        F.size("items").cast("int").alias("n_articles"),
+        "n_articles",
         seed_of("url").alias("seed_url"),
     )
     joined = pages.join(seeds, "seed_url", "left")
