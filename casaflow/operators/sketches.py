@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casaflow.session import ship_by_value
+from casaflow.session import materialize, ship_by_value
 
 # Counters per task.
 DEFAULT_COUNTERS = 5000
@@ -81,7 +81,12 @@ def top_phrases(
     phrases = raw.select(F.explode("detail").alias("phrase")).where(F.col("phrase").isNotNull())
     ship_by_value()
     summaries = phrases.mapInArrow(_misra_gries(counters), "phrase string, est long, n_total long")
-    merged = summaries.groupBy("phrase").agg(F.sum("est").alias("est_n"), F.sum("n_total").alias("n_total"))
+    # At most counters x tasks rows; stored once because both the total and
+    # the estimates read it, and the Python stage is not shared between them.
+    merged = materialize(
+        summaries.groupBy("phrase").agg(F.sum("est").alias("est_n"), F.sum("n_total").alias("n_total")),
+        "phrase-summaries",
+    )
     total = merged.where(F.col("phrase").isNull()).select(F.sum("n_total")).scalar()
     kept = merged.where(
         F.col("phrase").isNotNull() & (F.col("est_n") * F.lit(min_share_divisor) > total)
