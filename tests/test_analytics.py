@@ -194,3 +194,22 @@ def test_rent_estimates_cover_current_listings(spark, sf001):
     assert rows
     assert len({r.id for r in rows}) == len(rows)
     assert all(r.estimated_price is not None for r in rows)
+
+
+def test_repost_groups_with_one_hot_key(spark):
+    from casaflow.operators import reposts
+
+    # Made-up rows: a third of the rows share one title in one area, the
+    # rest form pairs; the hot key becomes one star, never all pairs.
+    hot = [(f"h{i:05d}", None, "same title", None, None, "a", None) for i in range(3000)]
+    pairs = []
+    for i in range(3000):
+        pairs.append((f"p{i:05d}", None, f"t{i // 2}", None, None, "b", None))
+    rows = hot + pairs + [(f"s{i}", None, f"u{i}", None, None, "c", None) for i in range(3000)]
+    raw = spark.createDataFrame(rows, "id string, price string, title string, detail array<string>, tags array<string>, freguesia string, scraped_at timestamp_ntz")
+    edges = reposts.link_edges(raw)
+    assert edges.count() == 2999 + 1500
+    got = {r.id: (r.group_id, r.group_size) for r in reposts.repost_groups(raw).collect()}
+    assert len(got) == 6000
+    assert got["h02999"] == ("h00000", 3000)
+    assert got["p00003"] == ("p00002", 2)
