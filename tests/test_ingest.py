@@ -269,3 +269,35 @@ def test_run_listing_changes_match_plain_python(spark, folder):
         )
     got = {r.freguesia: (r.n_new, r.n_gone, r.n_repriced) for r in ingest.run_listing_changes(spark, data_dir).collect()}
     assert got == want
+
+
+def test_crash_between_appends_repeats_listings(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from casaflow.operators import frontier as fr
+
+    logs = logstore.LogTables.under(scratch, history=sf0001)
+    pages, areas = common.pages(spark, sf0001), common.area_map(spark, sf0001)
+    logstore.init_tables(spark, logs)
+    plan = fr.plan_ingest(pages, areas, logstore.read_jobs(spark, logs), AS_OF, common.PORTAL_BASE_URL, common.MUNICIPALITY)
+    first = plan.listings().withColumn("scraped_at", F.lit(AS_OF).cast("timestamp_ntz"))
+    n = first.count()
+    logstore.append_listings(first, logs)  # the run stops here, before its job rows
+    rerun = ingest.run_ingest(spark, pages, areas, logs, AS_OF, common.PORTAL_BASE_URL, common.MUNICIPALITY)
+    assert rerun.listings.count() == n
+    assert logstore.read_listings(spark, logstore.LogTables.under(scratch)).count() == 2 * n
+
+
+def test_log_roundtrip_keeps_arrays_and_months(spark, sf0001):
+    from casaflow.plans import ingest as ing
+
+    out = {r.table_name: r for r in ing.log_append_roundtrip(spark, sf0001).collect()}
+    raw = common.raw(spark, sf0001)
+    assert out["raw_listings"].row_count == 2 * raw.count()
+    logs = logstore.LogTables.under(common.work_dir(spark, "arrays"))
+    logstore.init_tables(spark, logs)
+    logstore.append_listings(raw, logs)
+    back = logstore.read_listings(spark, logs)
+    assert dict(back.dtypes)["detail"] == "array<string>" and dict(back.dtypes)["tags"] == "array<string>"
+    key = ["id", "price", "title", "detail", "tags", "freguesia", "scraped_at"]
+    assert back.select(*key).exceptAll(raw.select(*key)).count() == 0
