@@ -47,12 +47,21 @@ _SCAN_FIELDS = [
 ]
 
 
+def _scan_or_blank(html: str | None) -> dict:
+    """Scan a page; one the parser cannot read counts as a blank page (not
+    good, no container), like a broken fetch, instead of failing the job."""
+    try:
+        return scan(html)
+    except Exception:
+        return scan("")
+
+
 def _scanner(keep: list[str]):
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {name: [] for name, _ in _SCAN_FIELDS}
             for html in batch.column("html").to_pylist():
-                page = scan(html)
+                page = _scan_or_blank(html)
                 found["is_timeout"].append(html is None)
                 for name, _ in _SCAN_FIELDS[1:]:
                     found[name].append(page[name])
