@@ -109,18 +109,24 @@ def _stamp(df: DataFrame, schema, as_of: dt.datetime | None) -> DataFrame:
     return df.select(*cols).withColumn(schemas.MONTH_PARTITION, month_start("scraped_at"))
 
 
+def _append(df: DataFrame, path: str) -> None:
+    # Range-partition by (month, time): each task then holds a contiguous
+    # stretch of time, so it writes about one file instead of one per month
+    # it happens to hold; a large month still spreads over many tasks, and
+    # files come out sorted by time, which helps scans that filter on it.
+    df.repartitionByRange(schemas.MONTH_PARTITION, "scraped_at").write.mode("append").partitionBy(
+        schemas.MONTH_PARTITION
+    ).parquet(path)
+
+
 def append_listings(df: DataFrame, logs: LogTables, as_of: dt.datetime | None = None) -> None:
     """Append listing rows, stamped with ``as_of`` when given; arrays stay arrays."""
-    _stamp(df, schemas.RAW_LISTINGS, as_of).write.mode("append").partitionBy(
-        schemas.MONTH_PARTITION
-    ).parquet(logs.listings_path)
+    _append(_stamp(df, schemas.RAW_LISTINGS, as_of), logs.listings_path)
 
 
 def append_jobs(df: DataFrame, logs: LogTables, as_of: dt.datetime | None = None) -> None:
     """Append job-log rows, stamped with ``as_of`` when given."""
-    _stamp(df, schemas.SCRAPE_JOBS, as_of).write.mode("append").partitionBy(
-        schemas.MONTH_PARTITION
-    ).parquet(logs.jobs_path)
+    _append(_stamp(df, schemas.SCRAPE_JOBS, as_of), logs.jobs_path)
 
 
 @dataclass(frozen=True)
