@@ -7,6 +7,8 @@ original transformation did; ``strict=False`` gives NULL instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +93,18 @@ def listing_month(ts: str | Column = "scraped_at") -> Column:
 def month_start(ts: str | Column) -> Column:
     """First day of the timestamp's month, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time.
+
+    Built from text, so neither the Python process's time zone nor the
+    session's time zone can shift it (a literal from a ``datetime`` object
+    is a zoned timestamp).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def calendar_date(value: dt.date) -> Column:
+    """A ``date`` literal, built from text."""
+    return F.lit(value.strftime("%Y-%m-%d")).cast("date")

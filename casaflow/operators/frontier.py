@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions.urls import area_of, page_url, seed_url
+from casaflow.functions.clean import wall_clock
 from casaflow.session import materialize
 from casaflow.operators import pages as pg
 
@@ -40,7 +41,7 @@ def month_bounds(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
 def in_month(ts: str, as_of: dt.datetime) -> F.Column:
     """``ts`` lies in ``as_of``'s calendar month, as a range the scan can use."""
     start, end = month_bounds(as_of)
-    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
+    return (F.col(ts) >= wall_clock(start)) & (F.col(ts) < wall_clock(end))
 
 
 def seed_urls(area_map: DataFrame, base_url: str, municipality: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow import session
+from casaflow.functions.clean import wall_clock
 from casaflow.operators import frontier, report, staging
 from casaflow.plans import common
 from casaflow.sources import logs as logstore
@@ -54,7 +55,7 @@ def run_ingest(
         pages, area_map, jobs, as_of, base_url, municipality, seeds_only=seeds_only, done=done
     )
     outcomes = session.materialize(plan.outcomes, "run-outcomes")
-    stamp = F.lit(as_of).cast("timestamp_ntz").alias("scraped_at")
+    stamp = wall_clock(as_of).alias("scraped_at")
     listings = frontier.listing_rows(outcomes).select("*", stamp)
     job_rows = frontier.job_rows(outcomes).select("*", stamp)
     logstore.append_listings(listings, logs)
@@ -335,6 +336,6 @@ def run_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     prev = dt.datetime(start.year - (start.month == 1), (start.month - 2) % 12 + 1, 1)
     run_rows = _plan(spark, data_dir).listings()
     last_month = common.raw(spark, data_dir).where(
-        (F.col("scraped_at") >= F.lit(prev)) & (F.col("scraped_at") < F.lit(start))
+        (F.col("scraped_at") >= wall_clock(prev)) & (F.col("scraped_at") < wall_clock(start))
     )
     return history.run_changes(run_rows, last_month)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.operators import report, staging
+from casaflow.functions.clean import wall_clock
 from casaflow.plans import common
 
 
@@ -50,7 +51,7 @@ def mart_filtered_by_period(
     end = dt.datetime(year + month // 12, month % 12 + 1, 1)
     # The month is a range on the stored timestamp, so it reaches the scan.
     raw = common.raw(spark, data_dir).where(
-        (F.col("scraped_at") >= F.lit(start)) & (F.col("scraped_at") < F.lit(end))
+        (F.col("scraped_at") >= wall_clock(start)) & (F.col("scraped_at") < wall_clock(end))
     )
     mart = staging.build_mart(staging.clean_listings(raw), common.area_map(spark, data_dir))
     return report.area_summary_filtered(mart)

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import DateType, StructField, StructType
 
 from casaflow import schemas
-from casaflow.functions.clean import month_start
+from casaflow.functions.clean import calendar_date, month_start, wall_clock
 from casaflow.sources import tables
 
 
@@ -78,7 +78,7 @@ def _read(
     live = spark.read.schema(stored).parquet(path)
     if month is not None:
         # A filter on the partition column: only that month's folder is listed and read.
-        live = live.where(F.col(schemas.MONTH_PARTITION) == F.lit(month))
+        live = live.where(F.col(schemas.MONTH_PARTITION) == calendar_date(month))
     live = live.drop(schemas.MONTH_PARTITION)
     if history is None:
         return live
@@ -86,7 +86,7 @@ def _read(
     if month is not None:
         start = dt.datetime(month.year, month.month, 1)
         end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
-        old = old.where((F.col("scraped_at") >= F.lit(start)) & (F.col("scraped_at") < F.lit(end)))
+        old = old.where((F.col("scraped_at") >= wall_clock(start)) & (F.col("scraped_at") < wall_clock(end)))
     return old.unionByName(live)
 
 
@@ -104,7 +104,7 @@ def read_jobs(spark: SparkSession, logs: LogTables, month: dt.date | None = None
 
 def _stamp(df: DataFrame, schema, as_of: dt.datetime | None) -> DataFrame:
     if as_of is not None:
-        df = df.withColumn("scraped_at", F.lit(as_of).cast("timestamp_ntz"))
+        df = df.withColumn("scraped_at", wall_clock(as_of))
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     return df.select(*cols).withColumn(schemas.MONTH_PARTITION, month_start("scraped_at"))
 

@@ -96,3 +96,16 @@ def test_any_filter_drops_null_flags_and_counts_null_prices(spark):
     assert (row.avg_price, row.number_of_listings) == (1000.0, 2)
     with pytest.raises(ValueError):
         report.filter_amenities(mart, garage="maybe")
+
+
+def test_wall_clock_literal_is_zone_free(spark):
+    from casaflow.functions.clean import wall_clock
+
+    # Session zone far from the process zone; the literal must keep its wall-clock value.
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        row = spark.range(1).select(wall_clock(dt.datetime(2025, 1, 1, 0, 0)).alias("t")).collect()[0]
+        assert row.t == dt.datetime(2025, 1, 1, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
