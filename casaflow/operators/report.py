@@ -151,3 +151,40 @@ def amenity_cube(mart: DataFrame) -> DataFrame:
         (F.col("sum_sqm") / F.nullif(F.col("n_sqm"), F.lit(0))).cast("double").alias("avg_sqm"),
         F.col("number_of_listings").cast("bigint"),
     )
+
+
+def boundary_collections(values_long: DataFrame, shapes: DataFrame) -> DataFrame:
+    """One GeoJSON FeatureCollection per measure, for map tools that read files.
+
+    Each feature is an area's boundary with ``NOME``, ``CODIGO`` and the
+    measure's ``value`` as properties.  Features are gathered per measure,
+    so a collection holds at most one feature per boundary shape (the area
+    dimension), never data rows.
+    """
+    features = broadcast_if_small(shapes.select("properties", "geometry", "feature_id"))
+    joined = values_long.join(features, values_long["freguesia"] == features["properties.NOME"], "inner")
+    feature = F.concat(
+        F.lit('{"type":"Feature","properties":'),
+        F.to_json(
+            F.struct(
+                F.col("properties.NOME").alias("NOME"),
+                F.col("properties.CODIGO").alias("CODIGO"),
+                F.col("value"),
+            )
+        ),
+        F.lit(',"geometry":'),
+        F.coalesce(F.col("geometry"), F.lit("null")),
+        F.lit("}"),
+    )
+    grouped = joined.groupBy("metric").agg(
+        F.count(F.lit(1)).alias("n_features"),
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("feature_id", feature.alias("f")))), lambda x: x["f"]),
+            ",",
+        ).alias("features"),
+    )
+    return grouped.select(
+        "metric",
+        "n_features",
+        F.concat(F.lit('{"type":"FeatureCollection","features":['), F.col("features"), F.lit("]}")).alias("geojson"),
+    )

@@ -55,3 +55,8 @@ def mart_filtered_by_period(
     )
     mart = staging.build_mart(staging.clean_listings(raw), common.area_map(spark, data_dir))
     return report.area_summary_filtered(mart)
+
+
+def area_boundary_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map layer as one GeoJSON FeatureCollection per dashboard measure."""
+    return report.boundary_collections(area_metric_long(spark, data_dir), common.area_shapes(spark, data_dir))

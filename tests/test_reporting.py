@@ -10,3 +10,25 @@ def test_mart_matches_oracle(spark, sf001):
 
 def test_staging_matches_oracle(spark, odd):
     assert_matches_oracle(common.staging_of(spark, odd), "staging_rebuild", odd)
+
+
+def test_boundary_collections_hold_the_map_layer(spark, sf001):
+    import json
+
+    layer = {}
+    for r in reporting.area_metric_long(spark, sf001).collect():
+        layer[(r.metric, r.freguesia)] = r.value
+    shapes = {r.properties.NOME: r.geometry for r in common.area_shapes(spark, sf001).collect()}
+    out = {r.metric: r for r in reporting.area_boundary_geojson(spark, sf001).collect()}
+    assert set(out) == {"avg_price", "avg_sqm", "number_of_listings"}
+    for metric, row in out.items():
+        doc = json.loads(row.geojson)
+        assert doc["type"] == "FeatureCollection"
+        feats = doc["features"]
+        assert len(feats) == row.n_features
+        want = {k[1] for k in layer if k[0] == metric and k[1] in shapes}
+        assert {f["properties"]["NOME"] for f in feats} == want
+        for f in feats:
+            name = f["properties"]["NOME"]
+            assert f["properties"]["value"] == layer[(metric, name)]
+            assert f["geometry"] == json.loads(shapes[name])
