@@ -36,6 +36,9 @@ def test_cleaning_and_dashboard_plans_stay_in_the_jvm(spark, sf001):
         reporting.amenity_cube(spark, sf001),
         reporting.area_metric_long(spark, sf001),
         reporting.area_map_metric_layer(spark, sf001),
+        reporting.area_boundary_geojson(spark, sf001),
+        analytics.area_month_trend(spark, sf001),
+        analytics.listing_latest_state(spark, sf001),
     ):
         assert not PYTHON_NODES.search(plan_of(df))
 
