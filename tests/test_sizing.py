@@ -1,0 +1,33 @@
+"""Broadcast only below a proven row bound; spread only too-few partitions."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+
+from casaflow.operators.sizing import broadcast_if_small, spread
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_broadcast_only_below_the_bound(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        small = spark.range(0, 10).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, max_rows=100), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(broadcast_if_small(big.alias("b"), max_rows=100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_when_partitions_are_few(spark):
+    one = spark.range(0, 100, numPartitions=1)
+    assert spread(one, min_partitions=4).rdd.getNumPartitions() == 4
+    many = spark.range(0, 100, numPartitions=8)
+    assert spread(many, min_partitions=4) is many
