@@ -1,0 +1,48 @@
+"""Groups of linked nodes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casaflow.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component): each linked node with the smallest node it reaches.
+
+    ``links`` has the columns ``a`` and ``b``, in either order.  In turns,
+    every node passes its smallest neighbour on to its larger neighbours and
+    then to its smaller ones, until each group is a star around its smallest
+    node; the number of turns grows with the logarithm of a group's width.
+    Every turn is stored in the shared folder, so a lost executor costs no
+    more than the turn at hand.
+    """
+    state, stars = None, larger_first(links)
+    while True:
+        stars = materialize(stars, "links")
+        digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        now = stars.agg(F.count("*"), digest).first()
+        if now == state:
+            break
+        state = now
+        both = stars.union(stars.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("least"))
+        outward = both.join(least.withColumn("least", F.least("a", "least")), "a")
+        outward = outward.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        outward = larger_first(outward)
+        least = outward.groupBy("a").agg(F.min("b").alias("least"))
+        inward = outward.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        stars = larger_first(inward.union(least.select("a", "least")))
+    leaders = stars.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        leaders.distinct()
+    )
+
+
+def larger_first(links: DataFrame) -> DataFrame:
+    return (
+        links.where("a <> b")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
