@@ -8,7 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm import bpe, credentials, language, mixing
+from casaflow.llm import (
+    bpe,
+    credentials,
+    innerproduct,
+    language,
+    lattice,
+    mixing,
+    neardup,
+)
 from casaflow.session import materialize
 
 
@@ -92,3 +100,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(plain).cast("binary"), 256).alias("base_sha256"),
         span_list(F.col("secret_spans")).alias("spans"),
     )
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all vectors with equal labels."""
+    return lattice.link_vectors(table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document."""
+    found = neardup.near_duplicates(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "class_id", "kept")
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best inner products for every fiftieth vector, against all."""
+    vectors = table(spark, data_dir, "embeddings")
+    return innerproduct.top_products(vectors, F.col("vec_id") % 50 == 0)
