@@ -140,8 +140,10 @@ def by_place(spans: Column) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``secret_spans``: an array of (start, end, kind).
+def find_secrets(
+    docs: DataFrame, text_col: str = "text", spans_col: str = "secret_spans"
+) -> DataFrame:
+    """``docs`` with ``spans_col``: an array of (start, end, kind).
 
     Places are in code points, the end exclusive.  A null text counts as
     empty and has no spans.  An input column of this name is replaced.
@@ -149,20 +151,20 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     names = {k: f"matches_of_{k}_" for k in KINDS}
     text = F.coalesce(F.col(text_col), F.lit(""))
     patterns = STRONG | WEAK
-    matched = docs.drop("secret_spans").withColumns(
+    matched = docs.drop(spans_col).withColumns(
         {names[k]: F.regexp_extract_all(text, F.lit(patterns[k]), F.lit(0)) for k in KINDS}
     )
     placed = matched.withColumn(
-        "secret_spans", F.concat(*[places(text, F.col(names[k]), k) for k in KINDS])
+        spans_col, F.concat(*[places(text, F.col(names[k]), k) for k in KINDS])
     ).drop(*names.values())
-    some = F.size("secret_spans") > 0
+    some = F.size(spans_col) > 0
     ordered = placed.withColumn(
-        "secret_spans",
-        F.when(some, by_place(F.col("secret_spans"))).otherwise(F.col("secret_spans")),
+        spans_col,
+        F.when(some, by_place(F.col(spans_col))).otherwise(F.col(spans_col)),
     )
     return ordered.withColumn(
-        "secret_spans",
-        F.when(some, reported(F.col("secret_spans"))).otherwise(F.col("secret_spans")),
+        spans_col,
+        F.when(some, reported(F.col(spans_col))).otherwise(F.col(spans_col)),
     )
 
 

@@ -300,8 +300,14 @@ def learn(docs: DataFrame, **sample: object) -> LanguageModel:
     return fit([r["run"] for r in rows], [r["language"] for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``language`` and ``language_score``.
+def identify(
+    docs: DataFrame,
+    model: LanguageModel,
+    text_col: str = "text",
+    language_col: str = "language",
+    score_col: str = "language_score",
+) -> DataFrame:
+    """``docs`` with the columns ``language_col`` and ``score_col``.
 
     The score is the share of the text's letters, by word probability, that
     the language has.  A text that is null or has no letter gets ``und`` and
@@ -311,7 +317,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     shared = docs.sparkSession.sparkContext.broadcast(
         LanguageModel(model.labels, small[0], model.lexicon, small[1], model.moves)
     )
-    docs = docs.drop("language", "language_score")
+    docs = docs.drop(language_col, score_col)
     kept = docs.columns
     names = np.array([UNKNOWN, *model.labels], object)
 
@@ -329,8 +335,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 best = share.argmax(1)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(names[best], pa.string()), pa.array(share.max(1))],
-                    [*kept, "language", "language_score"],
+                    [*kept, language_col, score_col],
                 )
 
-    fields = docs.select("*", F.lit("").alias("language"), F.lit(0.0).alias("language_score"))
+    fields = docs.select("*", F.lit("").alias(language_col), F.lit(0.0).alias(score_col))
     return docs.mapInArrow(run, fields.schema)

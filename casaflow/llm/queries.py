@@ -14,8 +14,10 @@ from casaflow.llm import (
     innerproduct,
     language,
     lattice,
+    licenses,
     mixing,
     neardup,
+    quality,
 )
 from casaflow.session import materialize
 
@@ -117,3 +119,22 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best inner products for every fiftieth vector, against all."""
     vectors = table(spark, data_dir, "embeddings")
     return innerproduct.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.find_notices(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out."""
+    figures = quality.statistics(F.col("text"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = materialize(docs.withColumns(figures).drop("text"), "statistics")
+    held_out = F.coalesce(crc_of("doc_id", 3) == 1, F.lit(False))
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
+    labelled = labels.where("quality IS NOT NULL").where(~held_out).join(found, "doc_id")
+    model = quality.learn_rules(labelled, [*figures], "quality")
+    return found.select(
+        "doc_id", held_out.alias("held_out"), model.score().alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
