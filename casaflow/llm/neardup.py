@@ -10,9 +10,10 @@ coordinate is hit, so a long text costs little more than a look at each run.
 
 Texts that agree in a whole band of coordinates are candidates.  All members
 of a band's group are compared with one of them; members that this leaves in
-different groups are compared with each other unless the triangle inequality
-rules a link out.  So a group of thousands of copies needs thousands of
-comparisons, not millions, and no link that matters is skipped.
+different classes are then compared with each other: in small groups pair by
+pair, unless the triangle inequality rules a link out, in large ones block by
+block.  No link between classes is skipped, and no group is turned into all
+its pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At similarity 0.8, one pair in 20,000 shares no band.
 BANDS, ROWS = 25, 5
+# Groups up to this size are compared pair by pair, larger ones in blocks.
+SMALL = 48
+BLOCK = 256
+COLUMNS = 4096
 
 
 def weighted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +187,7 @@ def near_duplicates(
     groups = members.groupBy("band").agg(
         F.min("text_key").alias("leader"), F.count("*").alias("size")
     )
-    groups = groups.where("size > 1").select("band", "leader")
+    groups = groups.where("size > 1").select("band", "leader", "size")
     members = materialize(members.join(groups, "band"), "band-members")
     pairs = members.where("text_key <> leader").select(
         F.col("leader").alias("a"), F.col("text_key").alias("b")
@@ -198,8 +204,12 @@ def near_duplicates(
     first = materialize(compared(pairs, found), "compared")
     links = first.where(F.col("similarity") >= SIMILARITY)
     classes = materialize(connected_components(links), "classes")
-    more = compared(left_apart(members, first, classes), found)
-    links = links.union(more.where(F.col("similarity") >= SIMILARITY))
+    apart = materialize(left_apart(members, first, classes), "apart")
+    more = compared(open_pairs(apart.where(F.col("size") <= SMALL)), found)
+    links = links.select("a", "b").union(
+        more.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    )
+    links = links.union(links_in_blocks(apart.where(F.col("size") > SMALL), found))
     classes = materialize(connected_components(links), "classes")
 
     keyed = rows.select("doc_id", "text_key").join(
@@ -224,11 +234,7 @@ def near_duplicates(
 
 
 def left_apart(members: DataFrame, compared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs within a band's group that may be linked but aren't connected yet.
-
-    One minus the similarity is a distance, so two texts whose similarities to
-    the group's leader differ by more than 0.2 are less similar than 0.8.
-    """
+    """Members of band groups that still lie in several classes."""
     placed = (
         members.where("text_key <> leader")
         .join(
@@ -244,7 +250,16 @@ def left_apart(members: DataFrame, compared: DataFrame, classes: DataFrame) -> D
         (F.min("component") < F.max("component")).alias("several")
     )
     placed = placed.join(several.where("several"), "band")
-    placed = placed.select("band", "text_key", "similarity", "component")
+    return placed.select("band", "size", "text_key", "similarity", "component")
+
+
+def open_pairs(apart: DataFrame) -> DataFrame:
+    """Pairs within small groups that may be linked but aren't connected yet.
+
+    One minus the similarity is a distance, so two texts whose similarities to
+    the group's leader differ by more than 0.2 are less similar than 0.8.
+    """
+    placed = apart.drop("size")
     other = placed.toDF("band", "b", "similarity_b", "component_b")
     close = F.abs(F.col("similarity") - F.col("similarity_b")) <= 1 - SIMILARITY + 1e-9
     return (
@@ -254,3 +269,63 @@ def left_apart(members: DataFrame, compared: DataFrame, classes: DataFrame) -> D
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
+
+
+def shared_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The weight that every two texts share, and each text's weight."""
+    element, doc, weight = weighted_shingles(texts)
+    # The n-th occurrence of a shingle is an element of its own.
+    times = weight.astype(np.int64)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    element = mixed(np.repeat(element, times) ^ mixed(nth))
+    doc = np.repeat(doc, times)
+    _, place, number = np.unique(element, return_inverse=True, return_counts=True)
+    columns = np.cumsum(number > 1) - 1
+    common = number[place] > 1
+    row, column = doc[common], columns[place[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [at, at + COLUMNS])
+        block = np.zeros((len(texts), COLUMNS), np.float32)
+        block[row[low:high], column[low:high] - at] = 1
+        shared += block @ block.T
+    return shared, np.bincount(doc, minlength=len(texts))
+
+
+def block_links(group: pd.DataFrame) -> pd.DataFrame:
+    """One link for every two classes in the group that have any."""
+    shared, total = shared_weights(group["text"].tolist())
+    component = group["component"].to_numpy()
+    i, j = np.nonzero(shared >= SIMILARITY * (total[:, None] + total - shared) - 1e-6)
+    apart = component[i] < component[j]
+    i, j = i[apart], j[apart]
+    _, first = np.unique(np.stack([component[i], component[j]]), axis=1, return_index=True)
+    keys = group["text_key"].to_numpy()
+    return pd.DataFrame({"a": keys[i[first]], "b": keys[j[first]]})
+
+
+def links_in_blocks(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between classes in large groups.
+
+    A group is cut into blocks, and every two blocks are compared in one task
+    by matrix products; pairs of texts never become rows.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    spread = (
+        apart.withColumn("blocks", blocks)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(others))
+        .where("own <> other OR blocks = 1")
+        .withColumn("low", F.least("own", "other"))
+        .withColumn("high", F.greatest("own", "other"))
+    )
+    return (
+        spread.select("band", "low", "high", "text_key", "component")
+        .join(texts, "text_key")
+        .groupBy("band", "low", "high")
+        .applyInPandas(block_links, "a bigint, b bigint")
+    )
