@@ -159,6 +159,13 @@ class _TreeBuilder(HTMLParser):
     def unknown_decl(self, data):
         self.split_text = True
 
+    def parse_marked_section(self, i, report=1):
+        """A section of an unknown kind, like ``<![x[y]]>``, is a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
 
 def parse(html: str) -> Element:
     """Element tree of a whole page."""

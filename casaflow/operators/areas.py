@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casaflow.operators.sizing import broadcast_if_small
 from casaflow.operators.staging import area_names
 
 # Accuracy of approximate quantiles: the rank error is at most n / accuracy.
@@ -175,7 +174,7 @@ def rooms_mix(mart: DataFrame) -> DataFrame:
 
 def current_summary(latest: DataFrame, area_map: DataFrame) -> DataFrame:
     """Area averages counting each listing once, from its latest sighting."""
-    names = broadcast_if_small(area_names(area_map))
+    names = area_names(area_map)
     j = latest.join(names, latest["freguesia"] == names["slug"], "inner")
     return j.groupBy("geojson_name").agg(
         F.avg("price").cast("double").alias("avg_price"),
@@ -192,7 +191,7 @@ def top_rents(latest: DataFrame, area_map: DataFrame, k: int = 10) -> DataFrame:
     before the shuffle (a window group limit), so a hot area sends ``k``
     rows per task, not all its listings.
     """
-    slugs = broadcast_if_small(area_names(area_map))
+    slugs = area_names(area_map)
     known = latest.where(F.col("price").isNotNull()).join(
         slugs.select("slug").distinct(), latest["freguesia"] == F.col("slug"), "left_semi"
     )

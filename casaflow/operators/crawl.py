@@ -101,5 +101,9 @@ def retry_recoveries(jobs: DataFrame) -> DataFrame:
     rec = later.groupBy("url", "job_year", "job_month", "first_failure").agg(
         F.min("ok_at").alias("recovered_at")
     )
-    delay = F.timestamp_diff("MICROSECOND", F.col("first_failure"), F.col("recovered_at")) / F.lit(3_600_000_000.0)
+    # The difference of wall-clock times, whatever the session's time zone.
+    waited = F.col("recovered_at") - F.col("first_failure")
+    day, hour, minute, second = (F.extract(F.lit(p), waited) for p in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    micros = ((day.cast("bigint") * 24 + hour) * 60 + minute) * 60_000_000 + (second * 1_000_000).cast("bigint")
+    delay = micros / F.lit(3_600_000_000.0)
     return rec.select("url", "job_year", "job_month", "first_failure", "recovered_at", delay.cast("double").alias("delay_hours"))

@@ -17,10 +17,10 @@ from casaflow.functions import clean
 
 
 def _neg_time(ts: str = "scraped_at") -> Column:
-    """Descending order of a wall-clock timestamp as an ascending number
-    (independent of the session time zone)."""
+    """Descending order of a wall-clock timestamp as an ascending interval
+    (a number of hours would depend on the session time zone)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return -F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
+    return -(F.col(ts) - epoch)
 
 
 def _nulls_last(c: Column) -> Column:

@@ -47,21 +47,12 @@ _SCAN_FIELDS = [
 ]
 
 
-def _scan_or_blank(html: str | None) -> dict:
-    """Scan a page; one the parser cannot read counts as a blank page (not
-    good, no container), like a broken fetch, instead of failing the job."""
-    try:
-        return scan(html)
-    except Exception:
-        return scan("")
-
-
 def _scanner(keep: list[str]):
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {name: [] for name, _ in _SCAN_FIELDS}
             for html in batch.column("html").to_pylist():
-                page = _scan_or_blank(html)
+                page = scan(html)
                 found["is_timeout"].append(html is None)
                 for name, _ in _SCAN_FIELDS[1:]:
                     found[name].append(page[name])
@@ -98,7 +89,7 @@ def with_page_counts(scanned: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     A page's count is readable when it has at least one count element and
     every element's text (dots removed, stripped) is a non-empty run of
     ASCII digits; one bad element spoils the page.  The page count is the
-    smallest number divided by the page size, rounded up; 0 gives 0.
+    smallest number divided by the page size, rounded up; 0 gives 0.  A count too large for an integer gives no page count.
     """
     texts = F.col("count_texts")
     ok = (
@@ -114,7 +105,7 @@ def with_page_counts(scanned: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
             "page_count",
             F.when(
                 F.col("count_ok"),
-                F.ceil(F.col("min_count") / F.lit(page_size)).cast("int"),
+                F.ceil(F.col("min_count") / F.lit(page_size)).try_cast("int"),
             ),
         )
     )

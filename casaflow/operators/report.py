@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casaflow.operators.sizing import broadcast_if_small
 
 # Settings of one amenity filter: 'any' keeps true and false (never NULL),
 # 'yes' keeps true, 'no' keeps false.
@@ -95,14 +94,31 @@ def attach_boundaries(values: DataFrame, shapes: DataFrame) -> DataFrame:
     display name exactly.  Areas without a shape and shapes without data drop
     out; a repeated name repeats the area.
     """
-    features = broadcast_if_small(
-        shapes.select(F.col("properties.NOME").alias("NOME"), "geometry")
-    )
+    features = shapes.select(F.col("properties.NOME").alias("NOME"), "geometry")
     return values.join(features, values["freguesia"] == features["NOME"], "inner").select(
         "freguesia", "value", "geometry"
     )
 
 
+def dashboard(
+    mart: DataFrame, shapes: DataFrame, metric: str, garage: str, lift: str, cave: str
+) -> DataFrame:
+    """The area summary under the amenity filters, with one measure as
+    ``value`` and the boundary; an area without a shape keeps its row."""
+    if metric not in MEASURES:
+        raise ValueError(f"metric must be one of {sorted(MEASURES)}")
+    summary = area_summary_filtered(mart, garage, lift, cave)
+    features = shapes.select(F.col("properties.NOME").alias("NOME"), "geometry")
+    return summary.join(features, summary["freguesia"] == features["NOME"], "left").select(
+        "freguesia",
+        "avg_price",
+        "avg_sqm",
+        "number_of_listings",
+        F.col(metric).cast("double").alias("value"),
+        "geometry",
+    )
+
+
 def amenity_cube(mart: DataFrame) -> DataFrame:
     """The area summary under all 27 amenity filter settings in one job.
 
@@ -161,7 +177,7 @@ def boundary_collections(values_long: DataFrame, shapes: DataFrame) -> DataFrame
     so a collection holds at most one feature per boundary shape (the area
     dimension), never data rows.
     """
-    features = broadcast_if_small(shapes.select("properties", "geometry", "feature_id"))
+    features = shapes.select("properties", "geometry", "feature_id")
     joined = values_long.join(features, values_long["freguesia"] == features["properties.NOME"], "inner")
     feature = F.concat(
         F.lit('{"type":"Feature","properties":'),

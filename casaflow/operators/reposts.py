@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from casaflow.functions.clean import detail_text
 from casaflow.session import materialize
 
-MAX_ROUNDS = 64
-
 
 def link_edges(raw: DataFrame) -> DataFrame:
     """Star edges ``(src, dst)``: every id to the smallest id of each key it shares."""
     by_title = raw.where(F.col("title").isNotNull() & (F.col("title") != "")).select(
-        F.lit("t").alias("kind"), "freguesia", F.col("title").alias("k1"), F.lit(None).cast("string").alias("k2"), "id"
+        F.lit("t").alias("kind"), "freguesia", F.col("title").alias("k1"), F.lit("").alias("k2"), "id"
     )
     d = detail_text("detail")
     by_offer = raw.where(F.col("price").isNotNull() & d.isNotNull() & (d != "")).select(
@@ -35,21 +33,18 @@ def link_edges(raw: DataFrame) -> DataFrame:
     members = keyed.distinct()
     keys = ["kind", "freguesia", "k1", "k2"]
     hubs = members.groupBy(*keys).agg(F.min("id").alias("hub"))
-    star = members.join(hubs, members["kind"].eqNullSafe(hubs["kind"])
-                        & members["freguesia"].eqNullSafe(hubs["freguesia"])
-                        & members["k1"].eqNullSafe(hubs["k1"])
-                        & members["k2"].eqNullSafe(hubs["k2"]))
+    star = members.join(hubs, keys)
     return star.where(F.col("id") != F.col("hub")).select(
         F.col("id").alias("src"), F.col("hub").alias("dst")
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)``: label = the smallest node of the node's component.
 
     Each round every node takes the smallest label among itself and its
     neighbours, then jumps to its label's label.  Stops when no label
-    changes; raises if ``max_rounds`` pass without convergence.
+    changes.
     """
     both = materialize(
         edges.select("src", "dst").unionByName(
@@ -61,15 +56,18 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         "node", F.least("node", "m").alias("label")
     )
     labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
+    while True:
         prop = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("label").alias("nlabel"))
+        # Stored, as the jump reads it twice; both sides of that join are then
+        # shuffled on their own, so a large group's label can be split.
         step = labels.join(prop, "node", "left").select(
             "node",
             F.col("label").alias("old"),
             F.least("label", F.coalesce("nlabel", "label")).alias("label"),
         )
+        step = materialize(step, "steps")
         jump = step.alias("a").join(
             step.select(F.col("node").alias("l"), F.col("label").alias("ll")), F.col("a.label") == F.col("l"), "left"
         ).select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
@@ -77,7 +75,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = stored.select("node", "label")
         if stored.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def repost_groups(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions import clean
-from casaflow.operators.sizing import broadcast_if_small
 
 
 def clean_listings(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -44,7 +43,7 @@ def build_mart(staging: DataFrame, area_map: DataFrame) -> DataFrame:
     the slug is replaced by the display name.  The dimension is broadcast
     when its measured size allows it; the fact table is never shuffled then.
     """
-    names = broadcast_if_small(area_names(area_map))
+    names = area_names(area_map)
     joined = staging.join(names, staging["freguesia"] == names["slug"], "inner")
     return joined.select(
         "listing_id",
@@ -62,7 +61,7 @@ def build_mart(staging: DataFrame, area_map: DataFrame) -> DataFrame:
 
 def unmapped_rows(raw: DataFrame, area_map: DataFrame) -> DataFrame:
     """Raw rows whose slug equals no area-map slug (what the mart drops)."""
-    slugs = broadcast_if_small(area_map.select("slug").where(F.col("slug").isNotNull()))
+    slugs = area_map.select("slug").where(F.col("slug").isNotNull())
     return raw.join(slugs, raw["freguesia"] == slugs["slug"], "left_anti")
 
 

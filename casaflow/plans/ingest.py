@@ -253,10 +253,11 @@ def rebuild_models(
     return stg, mart
 
 
-def staging_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the cleaned listing table from the whole raw log."""
+def staging_rebuild(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Rebuild the cleaned listing table from the whole raw log; ``strict``
+    fails the job on an unreadable value instead of storing NULL."""
     models = logstore.ModelTables.under(common.work_dir(spark, "models"))
-    return logstore.overwrite(staging.clean_listings(common.raw(spark, data_dir)), models.staging_path)
+    return logstore.overwrite(common.staging_of(spark, data_dir, strict), models.staging_path)
 
 
 def mart_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casaflow.operators import report, staging
 from casaflow.functions.clean import wall_clock
-from casaflow.plans import common
+from casaflow.plans import common, ingest
 
 
 def area_summary_filtered(
@@ -35,10 +35,16 @@ def area_metric_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_map_metric_layer(
-    spark: SparkSession, data_dir: str, metric: str = "avg_price"
+    spark: SparkSession,
+    data_dir: str,
+    metric: str = "avg_price",
+    garage: str = "any",
+    lift: str = "any",
+    cave: str = "any",
 ) -> DataFrame:
-    """One chosen measure per area with the area's boundary, for a map."""
-    values = report.area_metric(area_summary_filtered(spark, data_dir), metric)
+    """One chosen measure per area with the area's boundary, for a map, under
+    the same amenity filters as the dashboard table."""
+    values = report.area_metric(area_summary_filtered(spark, data_dir, garage, lift, cave), metric)
     return report.attach_boundaries(values, common.area_shapes(spark, data_dir))
 
 
@@ -60,3 +66,17 @@ def mart_filtered_by_period(
 def area_boundary_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map layer as one GeoJSON FeatureCollection per dashboard measure."""
     return report.boundary_collections(area_metric_long(spark, data_dir), common.area_shapes(spark, data_dir))
+
+
+def dashboard_from_stored_mart(
+    spark: SparkSession,
+    data_dir: str,
+    garage: str = "yes",
+    lift: str = "any",
+    cave: str = "no",
+    metric: str = "avg_sqm",
+) -> DataFrame:
+    """The dashboard's table with map values and boundaries, from a stored
+    mart: the raw log is cleaned once, when the mart is stored."""
+    mart = ingest.mart_rebuild(spark, data_dir)
+    return report.dashboard(mart, common.area_shapes(spark, data_dir), metric, garage, lift, cave)

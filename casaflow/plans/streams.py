@@ -5,12 +5,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow import schemas
+from casaflow import schemas, session
 from casaflow.plans import common
 from casaflow.streaming import jobs as sj
 
 
 def _source(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """A table as a stream: all part files of its folder, or its one file."""
+    path = f"{data_dir}/{name}.parquet"
+    session.use_disk_state(spark)
+    if sj.is_folder(spark, path):
+        return sj.read_stream(spark, path, schema)
+    # Spark streams folders only, so one file is picked from its folder by name.
     return sj.read_stream(spark, data_dir, schema, glob=f"{name}.parquet")
 
 

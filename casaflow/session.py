@@ -16,12 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 1024 * 1024),
-    # Streaming state (seen rows, running aggregates) on local disk of each
-    # executor, backed up to the checkpoint, instead of on the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def apply_recommended(spark: SparkSession) -> None:
@@ -30,6 +27,12 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state (seen rows, running aggregates) on the executors'
+    disks, backed up to the checkpoint, instead of on the JVM heap."""
+    spark.conf.set(STATE_STORE, DISK_STATE)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, which must be shared storage.
 

@@ -110,11 +110,9 @@ def _stamp(df: DataFrame, schema, as_of: dt.datetime | None) -> DataFrame:
 
 
 def _append(df: DataFrame, path: str) -> None:
-    # Range-partition by (month, time): each task then holds a contiguous
-    # stretch of time, so it writes about one file instead of one per month
-    # it happens to hold; a large month still spreads over many tasks, and
-    # files come out sorted by time, which helps scans that filter on it.
-    df.repartitionByRange(schemas.MONTH_PARTITION, "scraped_at").write.mode("append").partitionBy(
+    # Rebalanced by month: a task writes files of few months, and a month too
+    # large for one task is split by size, even if all its rows have one time.
+    df.hint("rebalance", schemas.MONTH_PARTITION).write.mode("append").partitionBy(
         schemas.MONTH_PARTITION
     ).parquet(path)
 

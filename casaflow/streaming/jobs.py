@@ -45,6 +45,13 @@ class StreamPaths:
         return cls(os.path.join(root, "checkpoint"), os.path.join(root, "sink"))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.getFileStatus(location).isDirectory()
+
+
 def read_stream(
     spark: SparkSession,
     folder: str,
