@@ -3,6 +3,8 @@
     python -m casaflow list
     python -m casaflow run area_summary_filtered /data/listings --show 30
     python -m casaflow run listing_latest_state /data/listings --out /data/out/latest
+    python -m casaflow month /data/listings --as-of 2025-02-03T06:00 --logs /data/logs \\
+        --portal https://www.example.org/rent --municipality some-town
 
 ``--out`` writes the result as Parquet (overwriting); otherwise the first
 rows are shown.  Spark settings come from the usual ``spark-submit`` /
@@ -12,13 +14,14 @@ rows are shown.  Spark settings come from the usual ``spark-submit`` /
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
-from casaflow.plans import analytics, crawl, ingest, reporting, snapshots, streams
+from casaflow.plans import analytics, crawl, ingest, reporting, snapshots, streams, upkeep
 
-MODULES = (reporting, snapshots, ingest, crawl, analytics, streams)
+MODULES = (reporting, snapshots, ingest, crawl, analytics, streams, upkeep)
 
 
 def jobs() -> dict:
@@ -43,6 +46,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("data_dir")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    month = sub.add_parser("month", help="ingest one month's captured pages into the logs")
+    month.add_argument("data_dir")
+    month.add_argument("--as-of", type=dt.datetime.fromisoformat, required=True)
+    month.add_argument("--portal", required=True, help="address that all search pages begin with")
+    month.add_argument("--municipality", required=True)
+    month.add_argument("--logs", required=True, help="folder of both logs; created if absent")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -51,6 +60,13 @@ def main(argv: list[str] | None = None) -> None:
             doc = (inspect.getdoc(table[name]) or "").split("\n")[0]
             print(f"{name:36s} {doc}")
         return
+    if args.command == "month":
+        spark = SparkSession.builder.appName("casaflow-month").getOrCreate()
+        report = upkeep.scheduled_monthly_run(
+            spark, args.data_dir, args.as_of, args.portal, args.municipality, args.logs
+        )
+        report.orderBy("slug").show(1000, truncate=False)
+        return
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'python -m casaflow list'")
     spark = SparkSession.builder.appName(f"casaflow-{args.job}").getOrCreate()

@@ -71,6 +71,31 @@ def latest_state(raw: DataFrame) -> DataFrame:
     return s.groupBy("id").agg(F.min_by(payload, order).alias("s")).select("id", "s.*")
 
 
+def versions(raw: DataFrame) -> DataFrame:
+    """Every unbroken stretch of a listing's sightings with the same rent,
+    features and area, with the time it holds for.
+
+    Rows of one listing and time are one sighting with the smallest value of
+    each attribute.  A return to earlier values is a new version.
+    """
+    attributes = ["price", "rooms", "sqm", "has_garage", "is_cave", "has_lift", "freguesia"]
+    rows = cleaned_sightings(raw).withColumn("price", F.col("price_c"))
+    sightings = rows.groupBy("id", "scraped_at").agg(*[F.min(a).alias(a) for a in attributes])
+    sightings = sightings.select("id", "scraped_at", F.struct(*attributes).alias("state"))
+    in_time = Window.partitionBy("id").orderBy("scraped_at")
+    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_time))
+    numbered = sightings.withColumn("changed", changed.cast("int")).withColumn(
+        "version", F.sum("changed").over(in_time).cast("int")
+    )
+    stretches = numbered.groupBy("id", "version", "state").agg(
+        F.min("scraped_at").alias("valid_from"), F.count("*").alias("n_sightings")
+    )
+    next_one = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
+    return stretches.select(
+        "id", "version", "valid_from", next_one.alias("valid_to"), "n_sightings", "state.*"
+    )
+
+
 def lifetime(raw: DataFrame) -> DataFrame:
     """First and last sighting, sightings, months seen, months spanned and
     areas of every listing."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NUMERIC_TERMS = ("sqm", "rooms", "has_garage", "has_lift", "is_cave")
@@ -52,17 +52,29 @@ class RentModel:
             "n_train", F.lit(self.n_train).cast("bigint")
         )
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Adds ``estimated_price`` to rows with the model's input columns.
-
-        Rows of an area the model was not trained on are left out.
-        """
-        out = self.fitted.transform(rows)
-        return out.withColumnRenamed("prediction", "estimated_price").drop("area_idx", "area_vec", "features")
+    def estimate(self) -> Column:
+        """The estimated rent, from columns named like the model's inputs;
+        NULL where one of them or the area is unknown."""
+        found = self.fitted.stages[-1]
+        weights = [float(x) for x in found.coefficients]
+        total = F.lit(float(found.intercept))
+        for name, weight in zip(NUMERIC_TERMS, weights):
+            total = total + F.col(name).cast("double") * weight
+        areas = list(self.fitted.stages[0].labelsArray[0])
+        by_area = zip(areas, weights[len(NUMERIC_TERMS) :] + [0.0])
+        shift = F.create_map(*[F.lit(x) for pair in by_area for x in pair])
+        return total + F.try_element_at(shift, F.col("geojson_name"))
 
 
 def fit_rent_model(train: DataFrame) -> RentModel:
-    """Least-squares fit without weights or regularisation."""
+    """Least-squares fit without regularisation.
+
+    Rows with equal features count as one with their mean price, weighted by
+    their number: the same coefficients from far fewer rows.
+    """
+    train = train.groupBy("geojson_name", *NUMERIC_TERMS).agg(
+        F.avg("label").alias("label"), F.count("*").cast("double").alias("n_rows")
+    )
     indexer = StringIndexer(
         inputCol="geojson_name", outputCol="area_idx", stringOrderType="alphabetDesc", handleInvalid="skip"
     )
@@ -71,6 +83,7 @@ def fit_rent_model(train: DataFrame) -> RentModel:
     lr = LinearRegression(
         featuresCol="features",
         labelCol="label",
+        weightCol="n_rows",
         solver="normal",
         regParam=0.0,
         elasticNetParam=0.0,
@@ -82,7 +95,7 @@ def fit_rent_model(train: DataFrame) -> RentModel:
     train = train.persist()
     try:
         fitted = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
-        n_train = int(fitted.stages[-1].summary.numInstances)
+        n_train = int(train.agg(F.sum("n_rows")).first()[0])
     finally:
         train.unpersist()
     return RentModel(fitted, n_train)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.operators import areas, history, model, reposts, sketches
+from casaflow.operators import areas, history, model, rents, reposts, sketches
 from casaflow.plans import common
 
 
@@ -18,6 +18,21 @@ def listing_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest_state(common.raw(spark, data_dir))
 
 
+def listing_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of sightings with the same rent, features and area."""
+    return history.versions(common.raw(spark, data_dir))
+
+
+def listing_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose price fell between their last two sightings."""
+    return rents.price_drops(common.raw(spark, data_dir))
+
+
+def matched_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rent index from listings priced in two months running."""
+    return rents.matched_index(common.raw(spark, data_dir))
+
+
 def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sighting, sightings, months and areas of each listing."""
     return history.lifetime(common.raw(spark, data_dir))
@@ -151,8 +166,9 @@ def rent_estimate_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fair-rent estimate for each listing seen in the latest month.
 
     The model is trained on the sightings of all earlier months and applied
-    to each current listing's latest sighting; ``price_ratio`` above 1 marks
-    an offer priced above the estimate.
+    to each current listing's latest sighting, also to those without a price.
+    ``price_ratio`` above 1 marks an offer priced above the estimate.  The
+    estimate is NULL where a feature is unknown or the area is new.
     """
     mart = common.mart_of(spark, data_dir)
     month = F.col("listing_year") * 12 + F.col("listing_month")
@@ -165,23 +181,12 @@ def rent_estimate_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     current = state.where(
         (F.year("last_seen") * 12 + F.month("last_seen")) == history.latest_month(raw) + 1
     ).join(names, state["freguesia"] == names["slug"], "inner")
-    scored = fitted.predict(
-        current.where(
-            " and ".join(f"{c} is not null" for c in ("price", "rooms", "sqm", "has_garage", "has_lift", "is_cave"))
-        ).select(
-            "id",
-            "geojson_name",
-            "price",
-            F.col("price").cast("double").alias("label"),
-            *[F.col(c).cast("double").alias(c) for c in model.NUMERIC_TERMS],
-        )
-    )
-    return scored.select(
+    return current.withColumn("estimated_price", fitted.estimate()).select(
         "id",
         "geojson_name",
         "price",
-        F.col("estimated_price").cast("double").alias("estimated_price"),
-        (F.col("price") / F.nullif(F.col("estimated_price"), F.lit(0.0))).cast("double").alias("price_ratio"),
+        "estimated_price",
+        (F.col("price") / F.nullif(F.col("estimated_price"), F.lit(0.0))).alias("price_ratio"),
     )
 
 

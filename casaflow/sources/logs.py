@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,27 @@ def append_jobs(df: DataFrame, logs: LogTables, as_of: dt.datetime | None = None
     _append(_stamp(df, schemas.SCRAPE_JOBS, as_of), logs.jobs_path)
 
 
+def replace_listings(df: DataFrame, logs: LogTables) -> str:
+    """Replace the stored listing log by ``df``, which may be read from it.
+
+    The new log is written in full beside the old one; two renames then swap
+    them, so a job that dies while writing leaves the old log untouched.
+    Returns the folder where the old log now lies.
+    """
+    spark = df.sparkSession
+    suffix = uuid.uuid4().hex[:12]
+    new, old = f"{logs.listings_path}-new-{suffix}", f"{logs.listings_path}-old-{suffix}"
+    _create_empty(spark, schemas.RAW_LISTINGS, new)
+    _append(_stamp(df, schemas.RAW_LISTINGS, None), new)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    stored = hadoop.Path(logs.listings_path)
+    files = stored.getFileSystem(spark._jsc.hadoopConfiguration())
+    for source, target in ((stored, hadoop.Path(old)), (hadoop.Path(new), stored)):
+        if not files.rename(source, target):
+            raise OSError(f"could not rename {source.toString()} to {target.toString()}")
+    return old
+
+
 @dataclass(frozen=True)
 class ModelTables:
     staging_path: str

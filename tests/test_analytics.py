@@ -10,7 +10,7 @@ import os
 import numpy as np
 import pytest
 
-from casaflow.operators import report
+from casaflow.operators import history, report
 from casaflow.plans import analytics, common, reporting
 from tests.conftest import data_root
 
@@ -188,12 +188,29 @@ def test_cube_slices_equal_filtered_summary(spark, folder):
     mart.unpersist()
 
 
-def test_rent_estimates_cover_current_listings(spark, sf001):
-    est = analytics.rent_estimate_per_listing(spark, sf001)
-    rows = est.collect()
-    assert rows
-    assert len({r.id for r in rows}) == len(rows)
-    assert all(r.estimated_price is not None for r in rows)
+def test_rent_estimates_of_all_current_listings(spark, sf001):
+    rows = analytics.rent_estimate_per_listing(spark, sf001).collect()
+    found = {r.id: r for r in rows}
+    assert len(found) == len(rows)
+    names = {r.slug: r.geoJSON for r in common.area_map(spark, sf001).collect()}
+    state = history.latest_state(common.raw(spark, sf001)).collect()
+    last = max((r.last_seen.year, r.last_seen.month) for r in state)
+    current = [r for r in state if (r.last_seen.year, r.last_seen.month) == last and r.freguesia in names]
+    assert found.keys() == {r.id for r in current}
+
+    def features(r, area):
+        known = [r.sqm, r.rooms, r.has_garage, r.has_lift, r.is_cave]
+        return None if None in known else [1.0, *map(float, known), *[float(area == a) for a in areas]]
+
+    areas = sorted(names.values())
+    mart = common.mart_of(spark, sf001).where("price IS NOT NULL").collect()
+    past = [r for r in mart if (r.listing_year, r.listing_month) < last]
+    past = [(x, r.price) for r in past if (x := features(r, r.geojson_name))]
+    weights, *_ = np.linalg.lstsq(np.array([x for x, _ in past]), np.array([y for _, y in past], float), rcond=None)
+    for r in current:
+        x = features(r, names[r.freguesia])
+        estimate = found[r.id].estimated_price
+        assert estimate is None if x is None else estimate == pytest.approx(np.dot(x, weights), rel=1e-6)
 
 
 def test_repost_groups_with_one_hot_key(spark):
