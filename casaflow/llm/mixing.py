@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casaflow.session import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BINS = 4096
 # What draw() and copies() add; mixed() replaces input columns of these names.
@@ -105,6 +107,9 @@ def source_plan(
     targets = joined(targets, sums.select("source", "preferred")).withColumn(
         "most", F.lit(float(most))
     )
+    # Stored, so that Spark knows how small it is: it then sends the figures to
+    # the documents, instead of all documents of a source to one task.
+    targets = materialize(targets, "source-targets")
     drawn = joined(sized, targets).withColumns(draw(preference))
     bins = (
         drawn.withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
@@ -130,7 +135,7 @@ def source_plan(
             ),
         )
     )
-    targets = joined(targets, cut_bins)
+    targets = materialize(joined(targets, cut_bins), "source-cut-bins")
     close = (
         joined(sized, targets)
         .withColumns(draw(preference))
