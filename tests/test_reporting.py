@@ -1,15 +1,55 @@
-from casaflow.plans import reporting, common
+"""Staging, mart and dashboard against plain Python, and the map layer."""
 
-from tests.oracle import assert_matches_oracle
+from __future__ import annotations
 
-def test_area_summary_matches_oracle(spark, sf001):
-    assert_matches_oracle(reporting.area_summary_filtered(spark, sf001), "area_summary_filtered", sf001)
+import re
+from collections import Counter, defaultdict
+from statistics import fmean
 
-def test_mart_matches_oracle(spark, sf001):
-    assert_matches_oracle(common.mart_of(spark, sf001), "mart_rebuild", sf001)
+import pytest
 
-def test_staging_matches_oracle(spark, odd):
-    assert_matches_oracle(common.staging_of(spark, odd), "staging_rebuild", odd)
+from casaflow.plans import common, reporting
+
+
+def whole(text):
+    """Digits as a 32-bit number, None if there are none or too many."""
+    return int(text) if text and int(text) < 2**31 else None
+
+
+def cleaned(row):
+    """A raw row's staging columns."""
+    text = None if row.detail is None else " ".join(x for x in row.detail if x is not None)
+    price = None if row.price is None else whole(re.sub("[^0-9]", "", row.price))
+    if text is None:
+        features = (None,) * 5
+    else:
+        numbers = [re.search(p, text) for p in ("T([0-9]+)", "([0-9]+) m²")]
+        words = [w in text for w in ("Garagem", "Cave", "com elevador")]
+        features = (*[whole(n and n[1]) for n in numbers], *words)
+    return (row.id, price, *features, row.freguesia, row.scraped_at.year, row.scraped_at.month)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_staging_mart_and_summary_equal_plain_python(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = [cleaned(r) for r in common.raw(spark, data_dir).collect()]
+    assert Counter(map(tuple, common.staging_of(spark, data_dir).collect())) == Counter(rows)
+
+    names = defaultdict(list)
+    for r in common.area_map(spark, data_dir).collect():
+        names[r.slug].append(r.geoJSON)
+    mart = [(*r[:7], *r[8:], name) for r in rows for name in names.get(r[7], [])]
+    assert Counter(map(tuple, common.mart_of(spark, data_dir).collect())) == Counter(mart)
+
+    # Rows with unknown amenities don't count, even when no filter is set.
+    mart = [r for r in mart if None not in r[4:7]]
+    found = {r.freguesia: r for r in reporting.area_summary_filtered(spark, data_dir).collect()}
+    assert found.keys() == {r[-1] for r in mart}
+    for name, row in found.items():
+        own = [r for r in mart if r[-1] == name]
+        assert row.number_of_listings == len(own)
+        assert row.avg_price == pytest.approx(fmean(r[1] for r in own if r[1] is not None))
+        assert row.avg_sqm == pytest.approx(fmean(r[3] for r in own if r[3] is not None))
 
 
 def test_boundary_collections_hold_the_map_layer(spark, sf001):
