@@ -5,7 +5,9 @@ the result to the nearest point of the E8 lattice, the densest packing in
 eight dimensions; vectors in one cell are candidates.  A close pair can still
 lie on two sides of a cell wall, so every vector also looks into the
 neighbouring cells that it is nearest to.  Candidates are then compared by
-cosine in double precision.
+cosine in double precision: in small cells as joined pairs, in large ones
+block by block, with matrix products, so that a dense group of vectors isn't
+turned into all its pairs.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ TABLES = 12
 PROBES = 6
 # Stretch before rounding: larger cells find more pairs, true and false.
 SCALE = 1.0
+# Cells with up to this many vectors are compared pair by pair, others in blocks.
+SMALL = 48
+BLOCK = 512
 
 
 def neighbours() -> np.ndarray:
@@ -61,8 +67,8 @@ def nearest_points(x: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], a, b)
 
 
-def cell_keys(points: np.ndarray, table: int) -> np.ndarray:
-    key = np.full(points.shape[:-1], table, np.uint64)
+def cell_keys(points: np.ndarray, seed: int) -> np.ndarray:
+    key = np.full(points.shape[:-1], seed, np.uint64)
     for k in range(8):
         key = mixed(key ^ (points[..., k] * 2).astype(np.int64).astype(np.uint64))
     return key.view(np.int64)
@@ -78,9 +84,11 @@ def cells(
         rng = np.random.default_rng([units.shape[1], table])
         x = units @ rng.normal(size=(units.shape[1], 8)) * scale
         point = nearest_points(x)
-        own.append(cell_keys(point, table))
+        # Vectors of different lengths never share a cell.
+        seed = units.shape[1] * tables + table
+        own.append(cell_keys(point, seed))
         nearest = np.argpartition(-(x - point) @ around.T, probes, axis=1)[:, :probes]
-        near.append(cell_keys(point[:, None, :] + around[nearest], table))
+        near.append(cell_keys(point[:, None, :] + around[nearest], seed))
     return np.stack(own, 1), np.concatenate(near, 1)
 
 
@@ -121,6 +129,112 @@ def with_cells(vectors: DataFrame) -> DataFrame:
     )
 
 
+def cell_members(placed: DataFrame) -> DataFrame:
+    """(label, cell, key, home, size) for every vector in its own and its
+    probed cells, where somebody is at home and somebody else is there."""
+    own = placed.select("label", "key", F.explode("own").alias("cell"), F.lit(True).alias("home"))
+    near = placed.select("label", "key", F.explode("near"), F.lit(False))
+    members = own.union(near)
+    groups = members.groupBy("label", "cell").agg(
+        F.count("*").alias("size"), F.max("home").alias("lived_in")
+    )
+    groups = groups.where("size > 1 AND lived_in").drop("lived_in")
+    return members.join(groups, ["label", "cell"]).select("label", "cell", "key", "home", "size")
+
+
+def joined_links(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """Links (a, b) of vectors that meet in small cells only."""
+    few = members.where(F.col("size") <= SMALL)
+    at_home = few.where("home").select("label", "cell", F.col("key").alias("a"))
+    there = few.select("label", "cell", F.col("key").alias("b"))
+    pairs = at_home.join(there, ["label", "cell"]).where("a <> b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    names = ["unit", "large_own", "large"]
+    left, right = (
+        vectors.select(F.col("key").alias(x), *[F.col(n).alias(f"{n}_{x}") for n in names])
+        for x in "ab"
+    )
+    products = F.zip_with("unit_a", "unit_b", lambda x, y: x * y)
+    close = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) >= cosine
+    elsewhere = F.arrays_overlap("large_own_a", "large_b") | F.arrays_overlap(
+        "large_a", "large_own_b"
+    )
+    found = pairs.distinct().join(left, "a").join(right, "b")
+    return found.where(~F.coalesce(elsewhere, F.lit(False)) & close).select("a", "b")
+
+
+def met_before(own: pd.Series, all_cells: pd.Series) -> np.ndarray:
+    """Whether two vectors share one of the given cells, one of them at home."""
+    columns = np.unique(np.concatenate(own.to_list()))
+
+    def marks(cells: pd.Series) -> np.ndarray:
+        out = np.zeros((len(cells), len(columns) + 1), np.float32)
+        flat = np.concatenate(cells.to_list())
+        row = np.repeat(np.arange(len(cells)), cells.map(len))
+        known = np.isin(flat, columns)
+        out[row[known], np.searchsorted(columns, flat[known])] = 1
+        return out
+
+    shared = marks(own) @ marks(all_cells).T
+    return (shared + shared.T) > 0
+
+
+def block_links(group: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Links between two blocks of a cell, or within one, summed up.
+
+    ``others`` is the number of vectors, copies included, that a vector is
+    linked with here, and ``least`` the smallest key it reaches.  A pair that
+    also meets in a large cell with a smaller number is left to that one.
+    """
+    group = group.sort_values("key")
+    unit = np.stack(group["unit"].to_list())
+    home, block = group["home"].to_numpy(), group["block"].to_numpy()
+    near = unit @ unit.T >= cosine
+    near &= home[:, None] | home
+    if group["low"].iat[0] != group["high"].iat[0]:
+        near &= block[:, None] != block
+    near &= ~met_before(group["before_own"], group["before"])
+    np.fill_diagonal(near, False)
+    least, known = np.arange(len(group)), None
+    while known is None or (least != known).any():
+        known = least
+        least = np.minimum(known, np.where(near, known, len(group)).min(1))
+    some = near.any(1)
+    keys = group["key"].to_numpy()
+    others = near.astype(float) @ group["copies"].to_numpy().astype(float)
+    return pd.DataFrame(
+        {"key": keys[some], "others": others[some].astype(np.int64), "least": keys[least[some]]}
+    )
+
+
+def links_in_blocks(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """(key, others, least) of vectors linked in large cells.
+
+    A cell's vectors are cut into blocks, and every two blocks are one task.
+    """
+    earlier = {
+        f"before{end}": F.filter(f"large{end}", lambda c: c < F.col("cell")) for end in ("", "_own")
+    }
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    spread = (
+        members.where(F.col("size") > SMALL)
+        .withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
+        .join(vectors, "key")
+        .withColumns(earlier)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("large", "large_own", "size", "other")
+    )
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        return block_links(group, cosine)
+
+    return spread.groupBy("label", "cell", "low", "high").applyInPandas(
+        run, "key bigint, others bigint, least bigint"
+    )
+
+
 def link_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -154,24 +268,24 @@ def link_vectors(
     ).select("key", "label", "copies", "vector")
     placed = materialize(with_cells(distinct), "cells")
 
-    at_home = placed.select("label", F.col("key").alias("a"), F.explode("own").alias("cell"))
-    looking = placed.select(
-        "label", F.col("key").alias("b"), F.explode(F.concat("own", "near")).alias("cell")
+    members = materialize(cell_members(placed), "cell-members")
+    large = members.where(F.col("size") > SMALL).groupBy("key")
+    large = large.agg(
+        F.collect_list(F.when(F.col("home"), F.col("cell"))).alias("large_own"),
+        F.collect_list("cell").alias("large"),
     )
-    pairs = at_home.join(looking, ["label", "cell"]).where("a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    left = placed.select(F.col("key").alias("a"), F.col("unit").alias("unit_a"))
-    right = placed.select(F.col("key").alias("b"), F.col("unit").alias("unit_b"))
-    products = F.zip_with("unit_a", "unit_b", lambda x, y: x * y)
-    same_size = F.size("unit_a") == F.size("unit_b")
-    close = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) >= cosine
-    links = pairs.distinct().join(left, "a").join(right, "b").where(same_size)
-    links = materialize(links.where(close).select("a", "b"), "vector-links")
+    units = placed.select("key", "copies", "unit").join(large, "key", "left")
+    units = materialize(units, "unit-vectors")
+    links = materialize(joined_links(members, units, cosine), "vector-links")
+    dense = materialize(links_in_blocks(members, units, cosine), "block-links")
 
     copies = placed.select(F.col("key").alias("b"), "copies")
     linked = links.union(links.select("b", "a")).join(copies, "b")
-    linked = linked.groupBy(F.col("a").alias("key")).agg(F.sum("copies").alias("others"))
-    groups = connected_components(links).withColumnRenamed("node", "key")
+    linked = linked.select(F.col("a").alias("key"), F.col("copies").alias("others"))
+    linked = linked.union(dense.select("key", "others"))
+    linked = linked.groupBy("key").agg(F.sum("others").alias("others"))
+    groups = connected_components(links.union(dense.select("key", "least")))
+    groups = groups.withColumnRenamed("node", "key")
     figures = (
         placed.select("key", "copies")
         .join(linked, "key", "left")

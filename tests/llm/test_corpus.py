@@ -80,7 +80,10 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((sets[0] == sets[1]).mean() - truth) < 0.05
 
 
-def test_vector_links_and_top_products(spark):
+@pytest.mark.parametrize(("small", "block"), [(lattice.SMALL, lattice.BLOCK), (3, 4), (0, 512)])
+def test_vector_links_and_top_products(spark, monkeypatch, small, block):
+    monkeypatch.setattr(lattice, "SMALL", small)
+    monkeypatch.setattr(lattice, "BLOCK", block)
     rng = np.random.default_rng(4)
     base = rng.normal(size=(12, 16))
     vectors = [list(base[i % 12] + 0.12 * rng.normal(size=16)) for i in range(100)]
