@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Characters handled at once; the arrays made for them take some 50 bytes each.
-CHARS_AT_ONCE = 1_500_000
+CHARS_AT_ONCE = 600_000
 
 
 def by_size(
