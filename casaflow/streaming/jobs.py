@@ -3,14 +3,17 @@
 The ``run_*`` functions process what has arrived and stop
 (``available_now=True``), or start the query on a ten-second trigger and
 return at once (``available_now=False``); it then runs until stopped
-through ``spark.streams``, and the returned sink table grows as it runs.
+through ``spark.streams``.  ``read_sink`` and ``read_result`` give what has
+been written by the time they are called.
 
 Each job reads a folder of Parquet files as a stream, keeps its progress
 (and, for aggregations and de-duplication, its state) in a checkpoint
 folder, and writes to a sink folder.  Restarting with the same checkpoint
-resumes after the last committed batch: file sinks commit each batch once,
-and aggregate results are rewritten whole by an idempotent ``foreachBatch``
-overwrite, so a batch replayed after a failure gives the same table.
+resumes after the last committed batch: file sinks commit each batch once.
+Aggregates write their whole result with every batch, each to a new folder
+in the sink, and readers take the latest finished one.  So a result stays
+readable while the next is written, and a batch replayed after a failure
+gives the same table.  Older results are left for the store's own clean-up.
 
 No job sets a watermark: the logs promise nothing about lateness, so late
 rows must still update (or pass) rather than be dropped.  Aggregation
@@ -21,6 +24,7 @@ month, hours); de-duplication state holds one entry per distinct row.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -45,10 +49,15 @@ class StreamPaths:
         return cls(os.path.join(root, "checkpoint"), os.path.join(root, "sink"))
 
 
+def _located(spark: SparkSession, path: str):
+    """The store that ``path`` lies in, and its place there."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in whatever store it lies."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    store, location = _located(spark, path)
     return store.getFileStatus(location).isDirectory()
 
 
@@ -91,11 +100,12 @@ def _run_append(df: DataFrame, paths: StreamPaths, available_now: bool = True) -
 
 
 def _run_complete(df: DataFrame, paths: StreamPaths, available_now: bool = True) -> None:
-    """Run an aggregation in complete mode; every batch overwrites the sink
-    with the whole current result, which is idempotent on replay."""
+    """Run an aggregation in complete mode; every batch writes the whole
+    current result to a new folder in the sink."""
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.sink)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        name = f"result-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(os.path.join(paths.sink, name))
 
     writer = (
         df.writeStream.foreachBatch(write)
@@ -113,6 +123,15 @@ def read_sink(spark: SparkSession, paths: StreamPaths, schema: StructType) -> Da
         return spark.createDataFrame([], schema)
 
 
+def read_result(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
+    """An aggregate's latest finished result (empty before the first one)."""
+    store, finished = _located(spark, os.path.join(paths.sink, "result-*", "_SUCCESS"))
+    folders = [f.getPath().getParent().toString() for f in store.globStatus(finished) or []]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(max(folders))
+
+
 # Transformations (stream or batch) -------------------------------------------
 
 
@@ -178,7 +197,7 @@ def _extract_schema() -> StructType:
 
 def run_area_month_counts(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
     _run_complete(area_month_counts(source), paths, available_now)
-    return read_sink(
+    return read_result(
         spark,
         paths,
         StructType.fromDDL(
@@ -191,12 +210,12 @@ def run_done_set(
     spark: SparkSession, source: DataFrame, paths: StreamPaths, as_of, available_now: bool = True
 ) -> DataFrame:
     _run_complete(frontier.done_set(source, as_of), paths, available_now)
-    return read_sink(spark, paths, StructType.fromDDL("url string, page_count int"))
+    return read_result(spark, paths, StructType.fromDDL("url string, page_count int"))
 
 
 def run_capture_health(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
     _run_complete(capture_health_hourly(source), paths, available_now)
-    return read_sink(
+    return read_result(
         spark,
         paths,
         StructType.fromDDL(

@@ -94,9 +94,17 @@ def test_done_set_stream_matches_batch(spark, odd, scratch):
     parts = _split(os.path.join(odd, "scrape_jobs.parquet"), os.path.join(scratch, "parts"), 3)
     incoming = os.path.join(scratch, "incoming")
     paths = sj.StreamPaths.under(os.path.join(scratch, "done"))
+    results = []
     for upto in (2, 3):
         _stage(parts, incoming, upto)
         src = sj.read_stream(spark, incoming, schemas.SCRAPE_JOBS, files_per_batch=1)
         got = sj.run_done_set(spark, src, paths, common.RUN_AS_OF)
+        results.append((got, _rows(got, ["url", "page_count"])))
     want = frontier.done_set(common.jobs(spark, odd), common.RUN_AS_OF)
     assert _rows(got, ["url", "page_count"]) == _rows(want, ["url", "page_count"])
+
+    # Earlier results stay readable, and one that is still being written is left out.
+    assert all(_rows(df, ["url", "page_count"]) == rows for df, rows in results)
+    os.makedirs(os.path.join(paths.sink, "result-999999999999-unfinished"))
+    latest = sj.read_result(spark, paths, got.schema)
+    assert _rows(latest, ["url", "page_count"]) == results[-1][1]
