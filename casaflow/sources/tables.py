@@ -92,11 +92,18 @@ def read_area_map(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_area_shapes(spark: SparkSession, path: str) -> DataFrame:
-    """Area boundaries: one row per feature, from Parquet or a GeoJSON file.
+    """Area boundaries: one row per feature, from Parquet or GeoJSON.
 
-    A GeoJSON FeatureCollection is exploded into ``(feature_id, properties,
-    geometry)`` with the geometry object kept as JSON text.
+    The result has ``(feature_id, properties, geometry)`` with the geometry
+    object kept as JSON text.  A ``.geojsonl`` path holds one feature with an
+    ``id`` per line and is read in parallel; a ``.geojson`` or ``.json`` file
+    is one FeatureCollection, whose features are numbered from 1.
     """
+    if path.endswith(".geojsonl"):
+        lines = spark.read.schema(
+            "id bigint, properties struct<NOME: string, CODIGO: string>, geometry string"
+        ).json(path)
+        return lines.withColumnRenamed("id", "feature_id")
     if path.endswith(".geojson") or path.endswith(".json"):
         from pyspark.sql import functions as F
 

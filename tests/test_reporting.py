@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -9,6 +10,7 @@ from statistics import fmean
 import pytest
 
 from casaflow.plans import common, reporting
+from casaflow.sources import tables
 
 
 def whole(text):
@@ -72,3 +74,22 @@ def test_boundary_collections_hold_the_map_layer(spark, sf001):
             name = f["properties"]["NOME"]
             assert f["properties"]["value"] == layer[(metric, name)]
             assert f["geometry"] == json.loads(shapes[name])
+
+
+def test_boundaries_read_from_a_collection_and_from_lines(spark, scratch):
+    features = [
+        '{"type": "Feature", "id": %d, "properties": {"NOME": "%s", "CODIGO": "%d"}, '
+        '"geometry": {"type":"Point","coordinates":[%d,0]}}' % (i, name, i, i)
+        for i, name in enumerate(["Sé", "Foz"], 1)
+    ]
+    files = {
+        "areas.geojson": '{"type": "FeatureCollection", "features": [\n%s]}' % ",\n".join(features),
+        "areas.geojsonl": "\n".join(features),
+    }
+    for name, text in files.items():
+        path = os.path.join(scratch, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+        found = tables.read_area_shapes(spark, path).orderBy("feature_id").collect()
+        assert [(r.feature_id, r.properties.NOME) for r in found] == [(1, "Sé"), (2, "Foz")]
+        assert found[1].geometry == '{"type":"Point","coordinates":[2,0]}'
