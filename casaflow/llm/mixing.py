@@ -23,8 +23,6 @@ from casaflow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BINS = 4096
-# What draw() and copies() add; mixed() replaces input columns of these names.
-RESULT = ("size", "source_size", "target", "copies", "taken")
 
 
 def word_count(text: Column) -> Column:

@@ -208,3 +208,24 @@ def test_pipeline_handles_odd_and_empty_tables(spark, scratch, empty):
     found = corpus_pipeline.run(spark, scratch).collect()
     assert {r["doc_id"] for r in found} <= set(range(20))
     assert bool(found) != empty
+
+
+@pytest.mark.parametrize("empty", [True, False])
+def test_operators_take_empty_tables_and_clashing_columns(spark, empty):
+    clashing = ["size", "text_key", "bands", "language", "token_ids", "secret_spans", "label", "key", "cell", "rank"]
+    rows = [(1, "one two three", [1.0, 2.0]), (1, "one two three", [1.0, 2.0]), (None, None, None)]
+    docs = spark.createDataFrame([] if empty else rows, "doc_id bigint, text string, embedding array<double>")
+    docs = docs.withColumns({name: F.lit("given") for name in clashing})
+    model = language.fit([], [])
+    found = {
+        "near": neardup.near_duplicates(docs),
+        "links": lattice.link_vectors(docs, id_col="doc_id"),
+        "secrets": credentials.find_secrets(docs),
+        "tokens": bpe.tokenize(docs, tokenizer_path()),
+        "languages": language.identify(docs, model),
+    }
+    counts = {name: len(df.collect()) for name, df in found.items()}
+    assert counts == dict.fromkeys(found, 0 if empty else 3)
+    assert licenses.find_notices(docs).count() == 0
+    top = innerproduct.top_products(docs, F.lit(True), id_col="doc_id").collect()
+    assert [r["score"] for r in top] == ([] if empty else [256 * 256 + 512 * 512] * 2)
