@@ -24,10 +24,13 @@ STRONG = {
     "access": r"AKIA[A-Z0-9]+",
     "hex": r"[0-9a-f]{24,}",
 }
-# Patterns of parts that are reported only beside their complements.
+# A name may be the last part of a longer one, as in DB_USER or secret_key.
+NAME = r"(?<![A-Za-z0-9])"
+# Patterns of parts that are reported only beside their complements.  A value
+# called api_key is strong already.
 WEAK = {
-    "identifier": r"\b(?i:user(?:name)?|login|client_?id|account_?id)" + VALUE,
-    "secret": r"\b(?i:pwd|pass|key|auth|credentials?)" + VALUE,
+    "identifier": NAME + r"(?i:user(?:name)?|login|client_?id|account_?id)" + VALUE,
+    "secret": NAME + r"(?<!(?i:api_))(?i:pwd|pass|key|auth|credentials?)" + VALUE,
     "endpoint": r"\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb)://[A-Za-z0-9.:@-]+",
 }
 # What each kind is in a credential.
@@ -40,13 +43,13 @@ ROLES = {
     "endpoint": "endpoint",
 }
 KINDS = [*STRONG, *WEAK]
-# Shortest assigned value and access key id that count.
+# Shortest secret value and access key id that count.
 VALUE_LENGTH, ACCESS_LENGTH = 6, 20
 # Parts are in one scope if their starts are at most so many characters apart.
 SCOPE = 200
 # No more parts than this start within SCOPE characters after a part: parts of
-# one kind don't overlap and have 8 characters at least.
-NEIGHBOURS = len(KINDS) * (SCOPE // 8 + 1)
+# one kind don't overlap and have 6 characters at least.
+NEIGHBOURS = len(KINDS) * (SCOPE // 6 + 1)
 MARK = "[secret]"
 
 
@@ -87,7 +90,7 @@ def counts(match: Column, kind: str) -> Column:
     """Whether a match is long enough for its kind."""
     if kind == "access":
         return F.length(match) >= ACCESS_LENGTH
-    if kind in ("assign", "identifier", "secret"):
+    if kind in ("assign", "secret"):
         value = F.regexp_extract(match, (STRONG | WEAK)[kind], 1)
         return F.length(value) >= VALUE_LENGTH
     return F.lit(True)

@@ -142,6 +142,20 @@ def test_weak_parts_need_their_complements(spark):
     assert texts[0][start:end] == key
 
 
+def test_names_with_underscores_are_linked(spark):
+    # Credentials made up for the test.
+    texts = [
+        "id AKIA" + "B7" * 8 + "\naws_secret_access_key=" + "wJa/lrX+" * 5,
+        "DB_USER=root\nDB_PASS=hunter22",
+        "login=admin pwd=hunter22 api_key=abcdefgh",
+        "monkey=hunter22 superuser=root",
+    ]
+    df = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    found = [r["secret_spans"] for r in credentials.find_secrets(df).orderBy("id").collect()]
+    kinds = [[s["kind"] for s in spans] for spans in found]
+    assert kinds == [["access", "secret"], ["identifier", "secret"], ["identifier", "secret", "assign"], []]
+
+
 def test_language_of_switched_texts():
     rng = random.Random(6)
     parts = {"x": ["thra", "ing", "ness", "oth"], "y": ["ción", "mente", "ado", "llo"]}
