@@ -13,6 +13,8 @@ is no shuffle, whatever the corpus looks like.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +47,8 @@ ROLES = {
 KINDS = [*STRONG, *WEAK]
 # Shortest secret value and access key id that count.
 VALUE_LENGTH, ACCESS_LENGTH = 6, 20
-# Parts are in one scope if their starts are at most so many characters apart.
+# Parts are in one scope if at most so many characters lie between them.
 SCOPE = 200
-# No more parts than this start within SCOPE characters after a part: parts of
-# one kind don't overlap and have 6 characters at least.
-NEIGHBOURS = len(KINDS) * (SCOPE // 6 + 1)
 MARK = "[secret]"
 
 
@@ -96,33 +95,55 @@ def counts(match: Column, kind: str) -> Column:
     return F.lit(True)
 
 
-def in_scope(parts: Column, part: Column, index: Column, role: str) -> Column:
-    """Whether a part with this role starts within the scope of ``part``."""
-    first = F.greatest(index - NEIGHBOURS, F.lit(0))
-    near = F.slice(parts, first + 1, 2 * NEIGHBOURS + 1)
-    kinds = [k for k in KINDS if ROLES[k] == role]
-    return F.exists(
-        near,
-        lambda other: other["kind"].isin(kinds)
-        & (F.abs(other["start"] - part["start"]) <= SCOPE),
-    )
+def reach(parts: Column, edge: Callable[[Column], Column]) -> Column:
+    """For each part the largest ``edge`` of the secrets and of the identifiers
+    before it in ``parts``, null where there is none."""
+    roles = ("secret", "identifier")
+    nothing = [F.lit(None).cast("int").alias(role) for role in roles]
+
+    def add(done: Column, part: Column) -> Column:
+        so_far = F.struct(*[done["last"][role].alias(role) for role in roles])
+        last = [
+            F.greatest(
+                done["last"][role],
+                F.when(part["kind"].isin([k for k in KINDS if ROLES[k] == role]), edge(part)),
+            ).alias(role)
+            for role in roles
+        ]
+        return F.struct(
+            F.struct(*last).alias("last"), F.array_append(done["all"], so_far).alias("all")
+        )
+
+    none = F.array().cast("array<struct<secret:int,identifier:int>>")
+    begin = F.struct(F.struct(*nothing).alias("last"), none.alias("all"))
+    return F.aggregate(parts, begin, add, lambda x: x["all"])
 
 
 def reported(parts: Column) -> Column:
     """The parts, sorted by place, that are strong or have their complements:
-    an identifier needs a secret, a secret an identifier, an endpoint both."""
+    an identifier needs a secret, a secret an identifier, an endpoint both.
+
+    Of the parts that start earlier the one that ends last is nearest, of the
+    later ones the one that starts first.
+    """
+    before = reach(parts, lambda p: p["end"])
+    after = F.reverse(reach(F.reverse(parts), lambda p: -p["start"]))
+    sides = F.zip_with(before, after, lambda b, a: F.struct(b.alias("before"), a.alias("after")))
+
+    def keep(part: Column, side: Column) -> Column:
+        def near(role: str) -> Column:
+            ahead = side["before"][role] >= part["start"] - SCOPE
+            behind = -side["after"][role] <= part["end"] + SCOPE
+            return F.coalesce(ahead, F.lit(False)) | F.coalesce(behind, F.lit(False))
 
-    def keep(part: Column, index: Column) -> Column:
-        has_secret = in_scope(parts, part, index, "secret")
-        has_identifier = in_scope(parts, part, index, "identifier")
         linked = (
-            F.when(part["kind"] == "identifier", has_secret)
-            .when(part["kind"] == "secret", has_identifier)
-            .otherwise(has_secret & has_identifier)
+            F.when(part["kind"] == "identifier", near("secret"))
+            .when(part["kind"] == "secret", near("identifier"))
+            .otherwise(near("secret") & near("identifier"))
         )
         return F.when(part["kind"].isin([*STRONG]) | linked, part)
 
-    return F.filter(F.transform(parts, keep), lambda x: x.isNotNull())
+    return F.filter(F.zip_with(parts, sides, keep), lambda x: x.isNotNull())
 
 
 def by_place(spans: Column) -> Column:

@@ -156,6 +156,21 @@ def test_names_with_underscores_are_linked(spark):
     assert kinds == [["access", "secret"], ["identifier", "secret"], ["identifier", "secret", "assign"], []]
 
 
+def test_scope_is_the_gap_between_parts(spark):
+    # Credentials made up for the test.
+    long = "auth: " + "Zx9/" * 150
+    texts = [
+        f"{long}\nclient_id=shop7",
+        f"client_id=shop7\n{long}",
+        f"client_id=shop7 {'- ' * 98}pass=hunter22",
+        f"client_id=shop7 {'- ' * 101}pass=hunter22",
+        f"{long} {'- ' * 101}client_id=shop7",
+    ]
+    df = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    found = [r["secret_spans"] for r in credentials.find_secrets(df).orderBy("id").collect()]
+    assert [len(spans) for spans in found] == [2, 2, 2, 0, 0]
+
+
 def test_language_of_switched_texts():
     rng = random.Random(6)
     parts = {"x": ["thra", "ing", "ness", "oth"], "y": ["ción", "mente", "ado", "llo"]}
