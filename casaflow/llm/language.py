@@ -216,12 +216,13 @@ def fit(
     """Fit the field to labelled runs of words by gradient ascent.
 
     A training sequence is ``pieces`` runs in random order.  The lexicon holds
-    the ``lexicon_size`` most frequent words that occur more than once.
+    the ``lexicon_size`` most frequent words that occur more than once.  A
+    language whose runs have no word is not learned.
     """
-    labels = sorted(set(languages))
-    k = len(labels)
     order = np.random.default_rng(seed).permutation(len(runs))
     words = split([runs[i] for i in order], digits=False)
+    labels = sorted({languages[order[i]] for i in np.unique(words.doc)})
+    k = len(labels)
     truth = np.searchsorted(labels, languages)[order][words.doc] if k else words.doc
     sequence = words.doc // pieces
     hashes, counts = np.unique(words.hashes(), return_counts=True)

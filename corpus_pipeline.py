@@ -15,10 +15,13 @@ from casaflow.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language, i.e. without a letter; fill in a
-    missing ``lang``.  The model learns from the documents that have one."""
+    """Drop documents without a letter; with no labels to learn from, the
+    others stay as they are."""
+    model = language.learn(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(
-        docs, language.learn(docs), language_col="found_language_", score_col="found_score_"
+        docs, model, language_col="found_language_", score_col="found_score_"
     )
     found = found.where(F.col("found_language_") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "found_language_")).select(docs.columns)

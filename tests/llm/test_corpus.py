@@ -227,6 +227,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found["d"]["outcome"] == "missing"
 
 
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "some words", None, "s", 10), (2, "?! 12", None, "s", 5), (3, None, None, "s", 0)]
+    docs = spark.createDataFrame([*rows, (4, "...", "en", "s", 3)], DOCS)
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert [(r["doc_id"], r["lang"]) for r in kept] == [(1, None)]
+
+
 @pytest.mark.parametrize("empty", [True, False])
 def test_pipeline_handles_odd_and_empty_tables(spark, scratch, empty):
     rng = random.Random(9)
