@@ -7,6 +7,11 @@ tie neighbouring words together, so a text that switches language falls into
 spans.  Forward-backward gives each word's probabilities; a text's language
 is the one with the largest share of its letters.
 
+Probabilities compare the learned languages only: a text in another one gets
+the least unlike of them.  Whether a text fits any is judged before that, by
+the share of its letter n-grams that the training texts of its words'
+languages have too.
+
 Training takes a bounded sample of labelled texts.  Sequences are made by
 splicing pieces of texts in different languages, which is what teaches the
 transitions.  Prediction reads whole texts.
@@ -15,7 +20,7 @@ transitions.  Prediction reads whole texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,11 @@ NGRAM = 4
 BUCKETS = 1 << 18
 # Words that forward-backward takes in a row before it starts another block.
 BLOCK = 256
+# A text fits if its share of familiar n-grams is at least so much of what a
+# training text has of the other training texts.
+FIT = 0.85
+# So many familiar letters are added to each text: a few odd words prove little.
+BENEFIT = 20
 
 
 @dataclass
@@ -41,21 +51,31 @@ class LanguageModel:
     lexicon: np.ndarray  # sorted word hashes
     words: np.ndarray  # lexicon size x labels
     moves: np.ndarray  # labels x labels, from row to column
+    seen: np.ndarray  # BUCKETS x labels: is the n-gram in the training texts?
+    usual: float  # share of a training text's n-grams that others have
 
     def emissions(self, words: Words) -> np.ndarray:
-        """Each word's score for each label; equal words are scored once."""
+        """Each word's score for each label."""
+        return self.evidence(words)[0]
+
+    def evidence(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's score for each label, and the share of its n-grams seen
+        in training texts of the label; equal words are scored once."""
         hashes, first, every = np.unique(
             words.hashes(), return_index=True, return_inverse=True
         )
         once = Words(words.points, words.start[first], words.length[first], first, 0)
         word, bucket = ngram_features(once)
         out = np.zeros((len(first), len(self.labels)), np.float32)
+        familiar = np.zeros_like(out)
         starts = np.flatnonzero(np.diff(word, prepend=-1))
         if len(starts):
             out[:] = np.add.reduceat(self.ngrams[bucket], starts)
+            familiar[:] = np.add.reduceat(self.seen[bucket], starts, dtype=np.float32)
+            familiar /= np.diff(np.append(starts, len(word)))[:, None]
         known, place = self.in_lexicon(hashes)
         out[known] += self.words[place]
-        return out[every]
+        return out[every], familiar[every]
 
     def in_lexicon(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are in the lexicon, and where."""
@@ -88,6 +108,20 @@ def ngram_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(word, used.sum(1)), bucket[used]
 
 
+def familiarity(
+    word: np.ndarray, bucket: np.ndarray, words: Words, truth: np.ndarray, labels: int
+) -> tuple[np.ndarray, float]:
+    """Which n-grams the texts of each label have, and the median share of a
+    text's n-grams that another text of its label has."""
+    doc, place = words.doc[word], bucket * labels + truth[word]
+    pairs = np.unique(doc * (BUCKETS * labels) + place)
+    texts = np.bincount(pairs % (BUCKETS * labels), minlength=BUCKETS * labels)
+    shared = np.bincount(doc, texts[place] > 1, words.docs)
+    total = np.bincount(doc, minlength=words.docs)
+    usual = np.median(shared[total > 0] / total[total > 0])
+    return (texts > 0).reshape(BUCKETS, labels), float(usual)
+
+
 @dataclass
 class Chain:
     """Forward and backward messages of every word, scaled word by word."""
@@ -230,10 +264,12 @@ def fit(
     lexicon = np.sort(hashes[frequent[counts[frequent] > 1]])
     sizes = ((BUCKETS, k), (len(lexicon), k), (k, k))
     weights = [np.zeros(size) for size in sizes]
-    model = LanguageModel(labels, weights[0], lexicon, weights[1], weights[2])
+    seen_ngrams = np.zeros(sizes[0], bool)
+    model = LanguageModel(labels, weights[0], lexicon, weights[1], weights[2], seen_ngrams, 0.0)
     if not len(truth):
         return model
     word, bucket = ngram_features(words)
+    model.seen, model.usual = familiarity(word, bucket, words, truth, k)
     known, place = model.in_lexicon(words.hashes())
     target = np.eye(k)[truth]
     inner = np.flatnonzero(np.diff(sequence) == 0)
@@ -307,18 +343,21 @@ def identify(
     text_col: str = "text",
     language_col: str = "language",
     score_col: str = "language_score",
+    fits_col: str = "language_fits",
 ) -> DataFrame:
-    """``docs`` with the columns ``language_col`` and ``score_col``.
+    """``docs`` with the columns ``language_col``, ``score_col`` and ``fits_col``.
 
     The score is the share of the text's letters, by word probability, that
-    the language has.  A text that is null or has no letter gets ``und`` and
-    0.  Columns of these two names in the input are replaced.
+    the language has.  The text fits if enough of its n-grams are familiar
+    (see ``FIT``).  A text that is null or has no letter gets ``und``, 0 and
+    false, and so does every text if the model has learned no language.
+    Columns of these names in the input are replaced.
     """
     small = [w.astype(np.float32) for w in (model.ngrams, model.words)]
     shared = docs.sparkSession.sparkContext.broadcast(
-        LanguageModel(model.labels, small[0], model.lexicon, small[1], model.moves)
+        replace(model, ngrams=small[0], words=small[1])
     )
-    docs = docs.drop(language_col, score_col)
+    docs = docs.drop(language_col, score_col, fits_col)
     kept = docs.columns
     names = np.array([UNKNOWN, *model.labels], object)
 
@@ -328,16 +367,33 @@ def identify(
             for batch in by_size(whole, text_col):
                 words = split(texts_of(batch, text_col), digits=False)
                 share = np.zeros((batch.num_rows, len(names)))
+                familiar = np.zeros(batch.num_rows)
                 if len(field.labels):
-                    chain = forward_backward(field.emissions(words), words.doc, field.moves)
+                    scores, seen = field.evidence(words)
+                    chain = forward_backward(scores, words.doc, field.moves)
                     for k, p in enumerate(chain.labels().T, 1):
-                        share[:, k] = np.bincount(words.doc, p * words.length, batch.num_rows)
+                        letters = p * words.length
+                        share[:, k] = np.bincount(words.doc, letters, batch.num_rows)
+                        familiar += np.bincount(words.doc, letters * seen[:, k - 1], batch.num_rows)
+                letters = share.sum(1)
+                least = FIT * field.usual * (letters + BENEFIT)
+                fits = (letters > 0) & (familiar + BENEFIT >= least)
                 share /= np.maximum(share.sum(1, keepdims=True), 1e-9)
                 best = share.argmax(1)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(names[best], pa.string()), pa.array(share.max(1))],
-                    [*kept, language_col, score_col],
+                    [
+                        *batch.columns,
+                        pa.array(names[best], pa.string()),
+                        pa.array(share.max(1)),
+                        pa.array(fits),
+                    ],
+                    [*kept, language_col, score_col, fits_col],
                 )
 
-    fields = docs.select("*", F.lit("").alias(language_col), F.lit(0.0).alias(score_col))
+    fields = docs.select(
+        "*",
+        F.lit("").alias(language_col),
+        F.lit(0.0).alias(score_col),
+        F.lit(True).alias(fits_col),
+    )
     return docs.mapInArrow(run, fields.schema)

@@ -15,16 +15,19 @@ from casaflow.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter; with no labels to learn from, the
-    others stay as they are."""
+    """Write each document's language into ``lang``; drop documents without a
+    letter or in none of the languages that ``lang`` had.
+
+    The model learns from the given labels and corrects wrong ones.  If there
+    are none, every document with a letter stays as it is.
+    """
     model = language.learn(docs)
     if not model.labels:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(
-        docs, model, language_col="found_language_", score_col="found_score_"
+        docs, model, language_col="found_language_", score_col="found_score_", fits_col="found_fits_"
     )
-    found = found.where(F.col("found_language_") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "found_language_")).select(docs.columns)
+    return found.where("found_fits_").withColumn("lang", F.col("found_language_")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -227,6 +227,20 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found["d"]["outcome"] == "missing"
 
 
+def test_languages_are_corrected_and_others_dropped(spark):
+    rng = random.Random(10)
+    parts = {"x": ["thra", "ing", "ness", "oth"], "y": ["ción", "mente", "ado", "llo"], "z": ["szcz", "yków", "prze"]}
+
+    def text(lang: str) -> str:
+        return " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(40))
+
+    rows = [(i, text("xy"[i % 2]), "xy"[i % 2], "s", 1) for i in range(200)]
+    rows += [(200, text("x"), "y", "s", 1), (201, text("y"), None, "s", 1), (202, text("z"), None, "s", 1)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    expected = {i: "xy"[i % 2] for i in range(200)} | {200: "x", 201: "y"}
+    assert {r["doc_id"]: r["lang"] for r in kept} == expected
+
+
 def test_documents_without_labels_stay(spark):
     rows = [(1, "some words", None, "s", 10), (2, "?! 12", None, "s", 5), (3, None, None, "s", 0)]
     docs = spark.createDataFrame([*rows, (4, "...", "en", "s", 3)], DOCS)
