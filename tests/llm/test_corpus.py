@@ -20,6 +20,7 @@ from casaflow.llm import (
     licenses,
     mixing,
     neardup,
+    notices,
     quality,
     revisits,
 )
@@ -207,6 +208,27 @@ def test_notices_are_found_in_place(spark):
     assert all(r["first_word"] == 40 for r in found)
 
 
+def test_licences_get_their_own_names():
+    rng = random.Random(11)
+    texts = notices.full_texts()
+    gnu = notices.GNU.format(notices.GPL)
+    cases = [(name, text) for name, (text,) in texts.items()]
+    cases += [
+        ("MIT", "Licensed under the MIT License"),
+        ("ISC", "SPDX-License-Identifier: ISC"),
+        ("CC0-1.0", "released under CC0 1.0"),
+        ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+        ("CC-BY-4.0", "licensed under CC BY 4.0"),
+        ("EPL-2.0", "under the Eclipse Public License 2.0"),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-2.0", gnu + "; either version 2 of the License, or (at your option) any later version."),
+        ("AGPL-3.0", notices.NOTICES["AGPL-3.0"][0]),
+    ]
+    docs = [f"{prose(rng, 30)} {text} {prose(rng, 30)}" for _, text in cases]
+    found = licenses.known_notices().scan(docs)
+    assert [(m.text, m.name) for m in found] == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     schema = (
         "record_id string, url string, captured_at timestamp, kind string, status int, "
