@@ -63,7 +63,7 @@ def best(
                 ahead = left[np.argpartition(-score, k - 1)[:k]]
                 floor = (queries[:, q] @ candidates[:, ahead]).min()
                 most = score + q_rest[edges.index(a)][q] * c_rest[edges.index(a)][left]
-                stay = most * (1 + 1e-9) + 1 >= floor
+                stay = most + np.abs(most) * 1e-9 + 1 >= floor
                 left, score = left[stay], score[stay]
             if a < b:
                 score = score + queries[a:b, q] @ candidates[a:b, left]

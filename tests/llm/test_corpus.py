@@ -111,6 +111,14 @@ def test_vector_links_and_top_products(spark, monkeypatch, small, block):
     assert sorted(map(tuple, top)) == expected
 
 
+def test_strongly_negative_products_are_kept():
+    query = np.full((32, 1), 30_000.0)
+    candidates = np.repeat(-1_000_000.0 - np.arange(8.0)[None, :], 32, 0)
+    ((found, scores),) = innerproduct.best(query, candidates, np.array([-1]), np.arange(8), 5)
+    assert found.tolist() == [0, 1, 2, 3, 4]
+    assert scores.tolist() == (query.T @ candidates)[0, :5].tolist()
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "a", "a", "b", None]), rng.randrange(200)) for i in range(3000)]
