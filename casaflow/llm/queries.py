@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casaflow.llm import (
     bpe,
+    clustering,
     credentials,
     innerproduct,
     language,
@@ -17,7 +18,9 @@ from casaflow.llm import (
     licenses,
     mixing,
     neardup,
+    packing,
     quality,
+    ranking,
 )
 from casaflow.session import materialize
 
@@ -138,3 +141,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), model.score().alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best documents for every benchmark item, to find leaked passages."""
+    docs = table(spark, data_dir, "documents")
+    return ranking.top_documents(docs, table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector, with a digest of the cluster's centroid."""
+    found = clustering.cluster_vectors(table(spark, data_dir, "embeddings"))
+    centroid = F.array_join("centroid", ",").cast("binary")
+    return found.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in training sequences of 4096 tokens."""
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path())
