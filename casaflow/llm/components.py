@@ -15,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node passes its smallest neighbour on to its larger neighbours and
     then to its smaller ones, until each group is a star around its smallest
     node; the number of turns grows with the logarithm of a group's width.
-    Every turn is stored in the shared folder, so a lost executor costs no
-    more than the turn at hand.
+    Every step is stored in the shared folder, so a lost executor costs no
+    more than the step at hand, and the links of a node that has very many are
+    split over several tasks.
     """
     state, stars = None, larger_first(links)
     while True:
@@ -27,11 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         state = now
         both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least"))
+        least = materialize(both.groupBy("a").agg(F.min("b").alias("least")), "least")
         outward = both.join(least.withColumn("least", F.least("a", "least")), "a")
         outward = outward.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        outward = larger_first(outward)
-        least = outward.groupBy("a").agg(F.min("b").alias("least"))
+        outward = materialize(larger_first(outward), "outward")
+        least = materialize(outward.groupBy("a").agg(F.min("b").alias("least")), "least")
         inward = outward.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         stars = larger_first(inward.union(least.select("a", "least")))
     leaders = stars.select(F.col("b").alias("node"), F.col("b").alias("component"))

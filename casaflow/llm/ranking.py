@@ -34,14 +34,16 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 # Text in one grid, in bytes.
-GRID_TEXT = 8_000_000
+GRID_TEXT = 4_000_000
 # Ranges that a search looks into at once.
 RANGES_AT_ONCE = 64
 # Terms of queries that are sent to the tasks at once.
 TERMS_AT_ONCE = 200_000
 ID_LAST = 2**63 - 1
 # Set bits of each 4-bit child mask below each of its places.
-BELOW = np.array([[(mask & ((1 << q) - 1)).bit_count() for q in range(5)] for mask in range(16)])
+BELOW = np.array(
+    [[(mask & ((1 << q) - 1)).bit_count() for q in range(5)] for mask in range(16)], np.int8
+)
 INDEX = (
     "terms array<binary>, documents array<int>, ids array<bigint>, "
     "masks binary, impacts binary"
@@ -78,12 +80,12 @@ class Treap:
 
     @staticmethod
     def load(rows: int, columns: int, masks: bytes, impacts: bytes) -> Treap:
-        top = np.concatenate([[0], np.frombuffer(impacts, "<i4")]).astype(np.int64)
-        mask = np.zeros(len(top), np.int64)
-        inner = np.frombuffer(masks, np.uint8)
-        mask[1 : len(inner) + 1] = inner
+        top = np.frombuffer(bytes(4) + impacts, "<i4")
+        mask = np.frombuffer(b"\0" + masks + bytes(len(top) - len(masks) - 1), np.uint8)
         sizes = BELOW[mask, 4]
-        return Treap(depth(rows, columns), mask, 2 + np.cumsum(sizes) - sizes, top)
+        first = np.cumsum(sizes, dtype=np.int32)
+        first += 2 - sizes
+        return Treap(depth(rows, columns), mask, first, top)
 
 
 def depth(rows: int, columns: int) -> int:
@@ -176,9 +178,9 @@ def search(
     """The ``k`` best (scores, ids) of ``best`` and this grid's documents."""
     scores, found = best
     deep = treap.depth
-    node = np.ones((1, len(row)), np.int64)  # of each range and term
+    node = np.ones((1, len(row)), np.int32)  # of each range and term
     level, column = np.zeros(1, np.int64), np.zeros(1, np.int64)
-    promise = np.array([(treap.top[1] * weight).sum()])
+    promise = np.array([treap.top[1] * weight.sum()])
     while len(promise):
         full = len(scores) >= k
         least, last = (scores[-1], found[-1]) if full else (1, ID_LAST)
@@ -243,7 +245,7 @@ def best_documents(index: DataFrame, queries: Queries, k: int) -> DataFrame:
                 terms, ids, masks, impacts = (batch.column(c)[i] for c in ("terms", "ids", "masks", "impacts"))
                 rows = pc.fill_null(pc.index_in(asked.terms, terms.values), -1).to_numpy()
                 numbers = ids.values.to_numpy()
-                treap = Treap.load(len(terms), len(numbers), masks.as_buffer(), impacts.as_buffer())
+                treap = Treap.load(len(terms), len(numbers), masks.as_py(), impacts.as_py())
                 for q, (term, weight) in enumerate(zip(asked.term, asked.weight, strict=True)):
                     row = rows[term]
                     some = row >= 0

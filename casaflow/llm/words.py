@@ -74,8 +74,8 @@ def split(texts: Sequence[str], digits: bool = True) -> Words:
     return Words(points, start, length, doc, len(texts))
 
 
-def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` words, and the text each is in.
+def runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words, and the word that each starts with.
 
     A text with fewer words than that has one run: all its words.
     """
@@ -90,4 +90,10 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.diff(doc, prepend=-1) != 0
     counts = np.bincount(doc, minlength=words.docs)
     keep = whole | (first & (counts[doc] < size))
-    return mixed(total[keep]), doc[keep]
+    return mixed(total[keep]), np.flatnonzero(keep)
+
+
+def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words, and the text each is in."""
+    found, start = runs(words, size)
+    return found, words.doc[start]

@@ -73,6 +73,28 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, small):
     assert found == {i: smallest[g] for i, g in enumerate(group)}
 
 
+def test_near_copies_are_found_and_other_texts_kept(spark):
+    rng = random.Random(12)
+    rows, origin = [], []
+    passage = prose(rng, 60)
+    for n in (20, 40, 80, 150, 300):
+        for _ in range(60):
+            words = prose(rng, n).split()
+            copy = [rng.choice(WORDS) if rng.random() < 0.03 else w for w in words]
+            drop = rng.randrange(n)
+            rows += [" ".join(words), " ".join(copy[:drop] + copy[drop + 1 :])]
+            origin += [len(origin), len(origin)]
+    # Texts that only share a passage, or the same words in another order.
+    rows += [f"{prose(rng, 70)} {passage}" for _ in range(60)]
+    rows += [" ".join(rng.sample(passage.split(), 60)) for _ in range(20)]
+    origin += range(len(origin), len(rows))
+    docs = spark.createDataFrame([*enumerate(rows)], "doc_id bigint, text string")
+    found = [r["class_id"] for r in neardup.near_duplicates(docs).orderBy("doc_id").collect()]
+    copies = [i for i, o in enumerate(origin) if i != o]
+    assert sum(found[i] == origin[i] for i in copies) >= 0.9 * len(copies)
+    assert all(found[i] == i for i, o in enumerate(origin) if i == o)
+
+
 def test_signatures_estimate_weighted_similarity():
     element = np.arange(1, 201, dtype=np.uint64)
     a, b = np.random.default_rng(3).uniform(0.2, 3, (2, 200))
