@@ -1,8 +1,9 @@
 """Mix sources to target weights, by Pareto order sampling.
 
-Every source gets a target number of words.  A document's expected number of
-copies is its source's target over the source's words (times its preference,
-if it has one).  The whole copies in that number are certain.  What is left is
+Every source gets a target number of words.  Documents of a source share it in
+proportion to their preferences, all alike if there are none.  None gets more
+copies than the limit; what it can't take goes to the source's others.  That
+gives each document an expected number of copies.  The whole copies in that number are certain.  What is left is
 an inclusion probability p, and documents compete for the source's remaining
 words: each draws a fixed random number u from its id, and those with the
 lowest odds ratio (u / (1 - u)) / (p / (1 - p)) get one more copy until the
@@ -23,6 +24,13 @@ from casaflow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BINS = 4096
+# Bins of preferences to each doubling.
+PREFERENCE_BINS = 64
+# Columns that the plan adds to documents; such columns of the input are replaced.
+ADDED = [
+    "source_size", "target", "per_preference", "most", "certain", "rank",
+    "cut_bin", "cut_left", "cut_rank", "copies", "taken",
+]
 
 
 def word_count(text: Column) -> Column:
@@ -65,14 +73,56 @@ def source_targets(
     ).select("source", "source_size", "target")
 
 
+def preferred(preference: str | None) -> Column:
+    """A document's preference; null, negative and non-finite ones count as 0."""
+    if preference is None:
+        return F.lit(1.0)
+    value = F.col(preference).cast("double")
+    return F.when((value > 0) & (value < float("inf")), value).otherwise(0.0)
+
+
+def copies_per_preference(
+    sized: DataFrame, targets: DataFrame, most: float, preference: str | None
+) -> DataFrame:
+    """``targets`` with ``per_preference``: expected copies per unit of
+    preference, at which the source's documents reach its target together.
+
+    Documents with a high preference reach ``most`` copies first.  With the
+    bins of preferences in descending order, the documents of the first bins
+    are full, and the others share what is left: the first bin where that keeps
+    everyone within ``most`` settles it.  If there is none, all are full.
+    """
+    value = preferred(preference)
+    bins = (
+        sized.where(value > 0)
+        .groupBy("source", F.floor(F.log2(value) * PREFERENCE_BINS).alias("bin"))
+        .agg(
+            F.sum("size").alias("words"),
+            F.sum(F.col("size") * value).alias("weighted"),
+            F.max(value).alias("highest"),
+        )
+    )
+    down = Window.partitionBy("source").orderBy(F.desc("bin"))
+    above = F.sum("words").over(down.rowsBetween(Window.unboundedPreceding, -1))
+    rest = F.sum("weighted").over(down.rowsBetween(0, Window.unboundedFollowing))
+    shares = joined(
+        bins.withColumns({"above": F.coalesce(above, F.lit(0)), "rest": rest}), targets
+    ).withColumn("share", (F.col("target") - F.col("above") * most) / F.nullif("rest", F.lit(0.0)))
+    settled = (
+        shares.where(F.col("share") * F.col("highest") <= most * (1 + 1e-9))
+        .groupBy("source")
+        .agg(F.max_by("share", "bin").alias("per_preference"))
+    )
+    return joined(targets, settled).withColumn(
+        "per_preference", F.coalesce("per_preference", F.lit(float("inf")))
+    )
+
+
 def draw(preference: str | None) -> dict[str, Column]:
     """Certain copies and rank (0 to 1) of a document, from its ``id``,
-    ``size`` and its source's ``source_size``, ``target`` and ``preferred``."""
-    weight = F.col(preference).cast("double") if preference else F.lit(1.0)
-    expected = F.when(
-        F.col("preferred") > 0, F.col("target") * weight / F.col("preferred")
-    ).otherwise(0.0)
-    expected = F.least(expected, F.col("most"))
+    ``size`` and its source's ``source_size``, ``target`` and ``per_preference``."""
+    value = preferred(preference)
+    expected = F.when(value > 0, F.least(F.col("per_preference") * value, "most")).otherwise(0.0)
     hashed = F.xxhash64(F.lit(17), F.col("id").cast("string"), F.col("size"))
     u = (F.pmod(hashed, F.lit(1 << 50)) + 0.5) / float(1 << 50)
     p = F.least(F.greatest(expected - F.floor(expected), F.lit(1e-9)), F.lit(1 - 1e-9))
@@ -81,9 +131,10 @@ def draw(preference: str | None) -> dict[str, Column]:
     mean = F.least(F.greatest(mean, F.lit(1e-9)), F.lit(1 - 1e-9))
     # Against the source's mean odds the ranks spread evenly from 0 to 1.
     odds = u / (1 - u) * (1 - p) / p * mean / (1 - mean)
+    open_to_more = (value > 0) & (F.floor(expected) + 1 <= F.col("most"))
     return {
         "certain": F.floor(expected).cast("long"),
-        "rank": F.when(F.floor(expected) + 1 <= F.col("most"), odds / (1 + odds)),
+        "rank": F.when(open_to_more, odds / (1 + odds)),
     }
 
 
@@ -95,16 +146,15 @@ def source_plan(
     preference: str | None = None,
 ) -> DataFrame:
     """One row per source with its target and the rank up to which documents
-    get one more copy.  ``sized`` has ``id``, ``source`` and ``size``."""
-    weight = F.col(preference).cast("double") if preference else F.lit(1.0)
-    sums = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"),
-        F.sum(F.col("size") * weight).alias("preferred"),
-    )
-    targets = source_targets(sums.select("source", "source_size"), share, most, weights)
-    targets = joined(targets, sums.select("source", "preferred")).withColumn(
-        "most", F.lit(float(most))
-    )
+    get one more copy.  ``sized`` has ``id``, ``source`` and ``size``, and may
+    have a column with the documents' preferences.  A source whose documents
+    can't take its target within ``most`` copies gets as much as they can."""
+    sized = sized.drop(*[c for c in ADDED if c != preference])
+    sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # Stored before the joins: one small row for each source.
+    targets = materialize(source_targets(sums, share, most, weights), "source-sizes")
+    targets = copies_per_preference(sized, targets, most, preference)
+    targets = targets.withColumn("most", F.lit(float(most)))
     # Stored, so that Spark knows how small it is: it then sends the figures to
     # the documents, instead of all documents of a source to one task.
     targets = materialize(targets, "source-targets")
@@ -163,7 +213,8 @@ def copies(sized: DataFrame, plan: DataFrame, preference: str | None = None) ->
 
     ``taken`` is the number of words the mix has of the document, all copies
     counted.  Rows with equal id and size draw the same rank and so share
-    their fate; sources without words have target 0.
+    their fate; sources without words have target 0.  Input columns with names
+    that the plan adds are replaced.
     """
     one_more = F.coalesce(
         F.col("cut_bin").isNull() & F.col("rank").isNotNull()
@@ -172,10 +223,11 @@ def copies(sized: DataFrame, plan: DataFrame, preference: str | None = None) ->
         F.lit(False),
     )
     number = F.col("certain") + one_more.cast("long")
+    sized = sized.drop(*[c for c in ADDED if c != preference])
     return (
         joined(sized, plan)
         .withColumns(draw(preference))
         .withColumn("copies", number)
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop("preferred", "most", "certain", "rank", "cut_bin", "cut_left", "cut_rank")
+        .drop("per_preference", "most", "certain", "rank", "cut_bin", "cut_left", "cut_rank")
     )

@@ -25,6 +25,7 @@ from casaflow.llm import (
     revisits,
 )
 from casaflow.llm.queries import tokenizer_path
+from casaflow.session import materialize
 
 WORDS = [f"word{i}" for i in range(3000)]
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -155,6 +156,35 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - t) <= 200 for s, t in target.items())
 
 
+def test_mix_follows_preferences(spark):
+    rng = random.Random(13)
+    rows = [
+        (i, rng.choice("aab"), rng.randrange(1, 60), rng.choice([0.0, 0.1, 1.0, 1.0, 3.0, 40.0 * rng.random()]))
+        for i in range(6000)
+    ]
+    rows.append((-1, "b", 10, None))
+    sized = spark.createDataFrame(rows, "id bigint, source string, size bigint, liking double")
+    sized = materialize(sized.withColumns({"target": F.lit("given"), "rank": F.lit(1)}), "sized")
+    plan = mixing.source_plan(sized, preference="liking")
+    found = {r["id"]: r for r in mixing.copies(sized, plan, "liking").collect()}
+    for source in "ab":
+        own = [r for r in rows if r[1] == source]
+        target = found[own[0][0]]["target"]
+        # Expected copies in plain Python: the rate at which the target is met.
+        low, high = 0.0, 1e6
+        for _ in range(200):
+            rate = (low + high) / 2
+            words = sum(size * min(2.0, rate * (liking or 0)) for _, _, size, liking in own)
+            low, high = (rate, high) if words < target else (low, rate)
+        reachable = sum(2 * size for _, _, size, liking in own if liking)
+        taken = sum(found[r[0]]["taken"] for r in own)
+        assert taken == pytest.approx(min(target, reachable), abs=60)
+        for value in (0.0, 0.1, 1.0, 3.0):
+            some = [r for r in own if r[3] == value]
+            mean = sum(found[r[0]]["copies"] for r in some) / len(some)
+            assert mean == pytest.approx(min(2.0, low * value), abs=0.1)
+
+
 def test_weak_parts_need_their_complements(spark):
     # Credentials made up for the test.
     key = "AKIA" + "B7" * 8
