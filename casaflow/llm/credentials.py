@@ -5,10 +5,12 @@ key id, a long hexadecimal string.  Others are only worth reporting together:
 a user name, a value called ``key`` and a host mean little alone, but side by
 side they open a door.  The scan finds both sorts of parts with their places,
 then joins the parts of each text whose places lie in one scope, and reports a
-weak part only if its complements are there.
+weak part only if its complements are there.  A user and password inside a URL
+are a complete credential.
 
 All of it is column expressions: a text's parts never leave its row, so there
-is no shuffle, whatever the corpus looks like.
+is no shuffle, whatever the corpus looks like.  Long lists of parts are worked
+through in chunks, so the time grows with their number.
 """
 
 from __future__ import annotations
@@ -35,7 +37,10 @@ WEAK = {
     "secret": NAME + r"(?<!(?i:api_))(?i:pwd|pass|key|auth|credentials?)" + VALUE,
     "endpoint": r"\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb)://[A-Za-z0-9.:@-]+",
 }
-# What each kind is in a credential.
+# Credentials that are complete by themselves.
+COMPLETE = {"url": r"(?<=://)[^\s/?#:@]+:[^\s/?#@]+(?=@[A-Za-z0-9\[])"}
+PATTERNS = STRONG | WEAK | COMPLETE
+# What each kind is to others in a credential.
 ROLES = {
     "assign": "secret",
     "hex": "secret",
@@ -44,12 +49,55 @@ ROLES = {
     "identifier": "identifier",
     "endpoint": "endpoint",
 }
-KINDS = [*STRONG, *WEAK]
+KINDS = [*PATTERNS]
 # Shortest secret value and access key id that count.
 VALUE_LENGTH, ACCESS_LENGTH = 6, 20
 # Parts are in one scope if at most so many characters lie between them.
 SCOPE = 200
 MARK = "[secret]"
+# Elements of an array that are worked through at once.
+CHUNK = 128
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def chunks(items: Column) -> Column:
+    """An array cut into arrays of ``CHUNK`` elements."""
+
+    def cut(items: Column) -> Column:
+        number = F.greatest(F.ceil(F.size(items) / CHUNK).cast("int"), F.lit(1))
+        at = F.sequence(F.lit(0), number - 1)
+        return F.transform(at, lambda i: F.slice(items, i * CHUNK + 1, F.lit(CHUNK)))
+
+    return let(items, cut)
+
+
+def before_each(items: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What ``add`` makes of ``start`` and all elements before each element.
+
+    A growing list is copied with every step, so this is done first chunk by
+    chunk, then within each chunk.  ``add`` must also take its own results as
+    its second argument, and ``start`` must change nothing.
+    """
+
+    def steps(items: Column, start: Column) -> Column:
+        def step(done: Column, item: Column) -> Column:
+            return F.struct(
+                add(done["last"], item).alias("last"),
+                F.array_append(done["all"], done["last"]).alias("all"),
+            )
+
+        begin = F.struct(start.alias("last"), F.slice(F.array(start), 1, 0).alias("all"))
+        return F.aggregate(items, begin, step, lambda done: done["all"])
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, start, add))
+        return F.flatten(F.zip_with(parts, steps(totals, start), steps))
+
+    return let(chunks(items), joined)
 
 
 def places(text: Column, matches: Column, kind: str) -> Column:
@@ -58,31 +106,20 @@ def places(text: Column, matches: Column, kind: str) -> Column:
     The text between the matches gives their places: the lengths of all that
     comes before add up to the start.
     """
-    pattern = (STRONG | WEAK)[kind]
-    between = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
-    steps = F.zip_with(
-        between,
-        matches,
-        lambda gap, match: F.struct(
-            F.length(gap).alias("gap"),
-            F.length(match).alias("size"),
-            counts(match, kind).alias("counts"),
-        ),
-    )
-    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+    between = F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(matches))
+    lengths = F.zip_with(between, matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def add(found: Column, step: Column) -> Column:
-        start = found["at"] + step["gap"]
-        end = start + step["size"]
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"))
-        spans = F.when(step["counts"], F.array_append(found["spans"], span))
-        return F.struct(
-            end.alias("at"), F.coalesce(spans, found["spans"]).alias("spans")
-        )
+    def span(match: Column, end: Column) -> Column:
+        found = F.struct((end - F.length(match)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"))
+        return F.when(counts(match, kind), found)
+
+    def placed(lengths: Column) -> Column:
+        before = before_each(lengths, F.lit(0), lambda total, length: total + length)
+        ends = F.zip_with(before, lengths, lambda total, length: total + length)
+        return F.filter(F.zip_with(matches, ends, span), lambda x: x.isNotNull())
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = F.aggregate(steps, begin, add, lambda x: x["spans"])
-    return F.when(F.size(matches) > 0, found).otherwise(none)
+    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+    return F.when(F.size(matches) > 0, let(lengths, placed)).otherwise(none)
 
 
 def counts(match: Column, kind: str) -> Column:
@@ -90,7 +127,7 @@ def counts(match: Column, kind: str) -> Column:
     if kind == "access":
         return F.length(match) >= ACCESS_LENGTH
     if kind in ("assign", "secret"):
-        value = F.regexp_extract(match, (STRONG | WEAK)[kind], 1)
+        value = F.regexp_extract(match, PATTERNS[kind], 1)
         return F.length(value) >= VALUE_LENGTH
     return F.lit(True)
 
@@ -99,24 +136,16 @@ def reach(parts: Column, edge: Callable[[Column], Column]) -> Column:
     """For each part the largest ``edge`` of the secrets and of the identifiers
     before it in ``parts``, null where there is none."""
     roles = ("secret", "identifier")
-    nothing = [F.lit(None).cast("int").alias(role) for role in roles]
-
-    def add(done: Column, part: Column) -> Column:
-        so_far = F.struct(*[done["last"][role].alias(role) for role in roles])
-        last = [
-            F.greatest(
-                done["last"][role],
-                F.when(part["kind"].isin([k for k in KINDS if ROLES[k] == role]), edge(part)),
-            ).alias(role)
-            for role in roles
-        ]
-        return F.struct(
-            F.struct(*last).alias("last"), F.array_append(done["all"], so_far).alias("all")
-        )
 
-    none = F.array().cast("array<struct<secret:int,identifier:int>>")
-    begin = F.struct(F.struct(*nothing).alias("last"), none.alias("all"))
-    return F.aggregate(parts, begin, add, lambda x: x["all"])
+    def own(part: Column) -> Column:
+        kinds = {role: [k for k in KINDS if ROLES.get(k) == role] for role in roles}
+        return F.struct(*[F.when(part["kind"].isin(kinds[r]), edge(part)).alias(r) for r in roles])
+
+    def larger(a: Column, b: Column) -> Column:
+        return F.struct(*[F.greatest(a[role], b[role]).alias(role) for role in roles])
+
+    nothing = F.struct(*[F.lit(None).cast("int").alias(role) for role in roles])
+    return before_each(F.transform(parts, own), nothing, larger)
 
 
 def reported(parts: Column) -> Column:
@@ -141,7 +170,7 @@ def reported(parts: Column) -> Column:
             .when(part["kind"] == "secret", near("identifier"))
             .otherwise(near("secret") & near("identifier"))
         )
-        return F.when(part["kind"].isin([*STRONG]) | linked, part)
+        return F.when(part["kind"].isin([*STRONG, *COMPLETE]) | linked, part)
 
     return F.filter(F.zip_with(parts, sides, keep), lambda x: x.isNotNull())
 
@@ -170,13 +199,13 @@ def find_secrets(
     """``docs`` with ``spans_col``: an array of (start, end, kind).
 
     Places are in code points, the end exclusive.  A null text counts as
-    empty and has no spans.  An input column of this name is replaced.
+    empty and has no spans.  Repeated rows are scanned each for itself.  An
+    input column of this name is replaced.
     """
     names = {k: f"matches_of_{k}_" for k in KINDS}
     text = F.coalesce(F.col(text_col), F.lit(""))
-    patterns = STRONG | WEAK
     matched = docs.drop(spans_col).withColumns(
-        {names[k]: F.regexp_extract_all(text, F.lit(patterns[k]), F.lit(0)) for k in KINDS}
+        {names[k]: F.regexp_extract_all(text, F.lit(PATTERNS[k]), F.lit(0)) for k in KINDS}
     )
     placed = matched.withColumn(
         spans_col, F.concat(*[places(text, F.col(names[k]), k) for k in KINDS])
@@ -195,20 +224,34 @@ def find_secrets(
 def redacted(text: Column, spans: Column) -> Column:
     """The text with a mark in place of each span; spans may overlap."""
 
-    def add(done: Column, span: Column) -> Column:
-        start = F.greatest(span["start"], done["at"])
-        plain = F.substring(text, done["at"] + 1, start - done["at"])
-        mark = F.when(span["end"] > done["at"], F.lit(MARK)).otherwise("")
-        return F.struct(
-            F.greatest(span["end"], done["at"]).alias("at"),
-            F.concat(done["text"], plain, mark).alias("text"),
+    def cut(ends: Column) -> Column:
+        """Each span with the end of all before it, from where plain text runs."""
+        return F.zip_with(
+            spans,
+            ends,
+            lambda span, at: F.struct(
+                at.alias("at"), F.greatest(span["start"], at).alias("start"), span["end"].alias("end")
+            ),
         )
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    joined = F.aggregate(
-        spans,
-        begin,
-        add,
-        lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    def chunk_text(part: Column) -> Column:
+        """The new text of some spans, cut from the piece of text they lie in."""
+        first = part[0]["at"]
+        piece = F.substring(text, first + 1, F.element_at(part, -1)["start"] - first)
+
+        def parts(piece: Column) -> Column:
+            return F.transform(
+                part,
+                lambda x: F.concat(
+                    F.substring(piece, x["at"] - first + 1, x["start"] - x["at"]),
+                    F.when(x["end"] > x["at"], F.lit(MARK)).otherwise(""),
+                ),
+            )
+
+        return F.array_join(let(piece, parts), "")
+
+    ends = before_each(F.transform(spans, lambda s: s["end"]), F.lit(0), lambda a, b: F.greatest(a, b))
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    new = let(ends, lambda ends: F.array_join(F.transform(chunks(cut(ends)), chunk_text), ""))
+    rest = F.substring(text, last + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(new, rest)).otherwise(text)

@@ -299,7 +299,8 @@ def link_vectors(
     keyed = rows.select("vec_id", "key").join(figures, "key", "left")
     keyed = materialize(keyed, "keyed-vectors")
     smallest = keyed.where("component IS NOT NULL").groupBy("component")
-    smallest = smallest.agg(F.min("vec_id").alias("smallest"))
+    # Stored, so that the rows of a large group can be split over tasks.
+    smallest = materialize(smallest.agg(F.min("vec_id").alias("smallest")), "smallest")
     return keyed.join(smallest, "component", "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),

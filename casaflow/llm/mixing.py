@@ -38,6 +38,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def plainness(text: Column) -> Column:
+    """A preference from 0 to 1 for running text: words against the figures,
+    symbols and punctuation between them."""
+    marks = F.coalesce(F.regexp_count(text, F.lit(r"[^\p{L}\s]+")), F.lit(0))
+    return word_count(text) / F.greatest(word_count(text) + marks, F.lit(1))
+
+
 def source_targets(
     sizes: DataFrame, share: float, most: float, weights: tuple[float, ...]
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -217,6 +218,57 @@ def test_names_with_underscores_are_linked(spark):
     assert kinds == [["access", "secret"], ["identifier", "secret"], ["identifier", "secret", "assign"], []]
 
 
+def spans_by_hand(text: str) -> list[tuple[int, int, str]]:
+    """The plain kinds of secrets, by Python's own regular expressions."""
+    found = []
+    for order, kind in enumerate(credentials.STRONG):
+        for m in re.finditer(credentials.STRONG[kind], text):
+            if kind == "assign" and len(m[1]) < 6 or kind == "access" and len(m[0]) < 20:
+                continue
+            found.append((m.start(), order, m.end(), kind))
+    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+
+
+@pytest.mark.parametrize("chunk", [credentials.CHUNK, 3])
+def test_plain_secrets_and_redaction_equal_a_plain_scan(spark, monkeypatch, chunk):
+    monkeypatch.setattr(credentials, "CHUNK", chunk)
+    # Credentials made up for the test.
+    rng = random.Random(14)
+    bits = ["secret=hunter22 ", "é token: 'abc' ", "AKIA" + "Z9" * 8 + "\n", "0123456789abcdef" * 2, "words ", "pwd=hunter22 ", "user=bo "]
+    texts = ["".join(rng.choices(bits, k=rng.choice([1, 9, 60]))) for _ in range(60)]
+    df = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    found = credentials.find_secrets(df)
+    found = found.withColumn("clean", credentials.redacted(F.col("text"), F.col("secret_spans")))
+    for r in found.collect():
+        text, spans = r["text"], [tuple(s) for s in r["secret_spans"]]
+        assert [s for s in spans if s[2] in credentials.STRONG] == spans_by_hand(text)
+        at, clean = 0, ""
+        for start, end, _ in spans:
+            clean += text[at : max(start, at)] + (credentials.MARK if end > at else "")
+            at = max(at, end)
+        assert r["clean"] == clean + text[at:]
+
+
+def test_passwords_in_urls_are_redacted(spark):
+    # Credentials made up for the test.
+    texts = ["see postgres://app:hunter22@db.example.org/x", "http://example.org:80/a@b", "https://example.org/"]
+    df = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    found = credentials.find_secrets(df).orderBy("id")
+    found = found.select("secret_spans", credentials.redacted(F.col("text"), F.col("secret_spans")).alias("clean"))
+    rows = found.collect()
+    assert [[s["kind"] for s in r["secret_spans"]] for r in rows] == [["url"], [], []]
+    assert [r["clean"] for r in rows] == ["see postgres://[secret]@db.example.org/x", *texts[1:]]
+
+
+def test_a_text_full_of_secrets_is_scanned_in_time(spark):
+    # Credentials made up for the test.
+    df = spark.range(1).select(F.repeat(F.lit("token=abcdef1 "), 100_000).alias("text"))
+    found = credentials.find_secrets(df)
+    clean = credentials.redacted(F.col("text"), F.col("secret_spans"))
+    row = found.select(F.size("secret_spans"), F.length(clean)).first()
+    assert tuple(row) == (100_000, 100_000 * len("[secret] "))
+
+
 def test_scope_is_the_gap_between_parts(spark):
     # Credentials made up for the test.
     long = "auth: " + "Zx9/" * 150
