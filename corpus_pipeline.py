@@ -13,13 +13,17 @@ from casaflow.llm import bpe, credentials, language, mixing, neardup
 from casaflow.llm.queries import tokenizer_path
 from casaflow.session import materialize
 
+# A given language is only replaced if the model is as sure as this of another.
+SURE = 0.9
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write each document's language into ``lang``; drop documents without a
     letter or in none of the languages that ``lang`` had.
 
-    The model learns from the given labels and corrects wrong ones.  If there
-    are none, every document with a letter stays as it is.
+    The model learns from the given labels, fills in missing ones and corrects
+    wrong ones where it is sure.  If there are none, every document with a letter
+    stays as it is.
     """
     model = language.learn(docs)
     if not model.labels:
@@ -27,7 +31,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     found = language.identify(
         docs, model, language_col="found_language_", score_col="found_score_", fits_col="found_fits_"
     )
-    return found.where("found_fits_").withColumn("lang", F.col("found_language_")).select(docs.columns)
+    given = F.when(F.col("found_score_") < SURE, F.col("lang"))
+    return (
+        found.where("found_fits_")
+        .withColumn("lang", F.coalesce(given, "found_language_"))
+        .select(docs.columns)
+    )
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,16 +69,18 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target words."""
+    """Repeat or leave out documents so that sources reach their target words;
+    running text is taken more often than lists of figures and symbols."""
     sized = docs.select(
         F.struct(*docs.columns).alias("document"),
         F.col("doc_id").alias("id"),
         "source",
         mixing.word_count(F.col("text")).alias("size"),
+        mixing.plainness(F.col("text")).alias("plainness"),
     )
     sizes = materialize(sized.drop("document"), "sizes")
-    plan = materialize(mixing.source_plan(sizes), "sources")
-    taken = mixing.copies(sized, plan).where("copies > 0")
+    plan = materialize(mixing.source_plan(sizes, preference="plainness"), "sources")
+    taken = mixing.copies(sized, plan, "plainness").where("copies > 0")
     copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     return taken.select("document", copy).select("document.*")
 
