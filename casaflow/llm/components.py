@@ -31,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = materialize(both.groupBy("a").agg(F.min("b").alias("least")), "least")
         outward = both.join(least.withColumn("least", F.least("a", "least")), "a")
         outward = outward.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        outward = materialize(larger_first(outward), "outward")
-        least = materialize(outward.groupBy("a").agg(F.min("b").alias("least")), "least")
+        # Now each node only has smaller neighbours, and few of them.
+        outward = larger_first(outward)
+        least = outward.groupBy("a").agg(F.min("b").alias("least"))
         inward = outward.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         stars = larger_first(inward.union(least.select("a", "least")))
     leaders = stars.select(F.col("b").alias("node"), F.col("b").alias("component"))

@@ -31,29 +31,27 @@ from pyspark.sql import functions as F
 
 from casaflow.llm.components import connected_components
 from casaflow.llm.slices import by_size, texts_of
-from casaflow.llm.words import mixed, runs, shingles, split
+from casaflow.llm.words import mixed, shingles, split
 from casaflow.session import materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Share of the words of two similar texts that stand in common runs.
-IN_RUNS = 0.5
-# One pair in 6,000 shares no band if it has two thirds of its runs in common, one
-# in 50 if it has 55 %.
-BANDS, ROWS = 40, 4
-# In large groups, pairs with fewer common runs than this aren't looked into;
-# six in seven of them share no band anyway.
+# Share of all runs that two similar texts have in common.
 COMMON_RUNS = 0.25
-PAIRS_AT_ONCE = 1024
+# One pair in 90 shares no band if it has two thirds of its runs in common, one in
+# 13 if it has 60 %.
+BANDS, ROWS = 32, 5
 # Groups up to this size are compared pair by pair, larger ones in blocks.
 SMALL = 48
 BLOCK = 256
 COLUMNS = 4096
 
 
-def weighted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def weighted_shingles(
+    texts: list[str], size: int = SHINGLE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(shingle, text, weight) for all texts, each shingle once per text."""
-    shingle, doc = shingles(split(texts), SHINGLE)
+    shingle, doc = shingles(split(texts), size)
     order = np.lexsort((shingle, doc))
     shingle, doc = shingle[order], doc[order]
     new = (np.diff(shingle, prepend=0) != 0) | (np.diff(doc, prepend=-1) != 0)
@@ -123,43 +121,26 @@ def band_keys(texts: list[str]) -> list[np.ndarray]:
     return [k if s else k[:0] for k, s in zip(keys.view(np.int64), some, strict=True)]
 
 
-def in_both(element: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
-    """Marks elements that texts ``i`` and ``n + i`` have in common; the n-th
-    occurrence in one text needs an n-th occurrence in the other."""
-    order = np.lexsort((element, doc))
-    element, doc = element[order], doc[order]
-    new = (np.diff(element, prepend=0) != 0) | (np.diff(doc, prepend=-1) != 0)
-    first = np.flatnonzero(new)
-    nth = np.arange(len(doc)) - np.repeat(first, np.diff(np.append(first, len(doc))))
-    key = mixed(mixed(element ^ mixed(nth)) ^ mixed(doc % n))
-    by_key = np.argsort(key, kind="stable")
-    same = np.flatnonzero(np.diff(key[by_key]) == 0)
-    marked = np.zeros(len(doc), bool)
-    marked[order[by_key[same]]] = marked[order[by_key[same + 1]]] = True
-    return marked
+def common_share(left: list[str], right: list[str], size: int) -> np.ndarray:
+    """What each pair of texts has in common of all its runs of ``size`` words
+    (their weighted Jaccard similarity)."""
+    n = len(left)
+    element, doc, weight = weighted_shingles([*left, *right], size)
+    key = mixed(element ^ mixed(doc % n))
+    order = np.argsort(key, kind="stable")
+    key, weight_of, pair = key[order], weight[order], (doc % n)[order]
+    same = np.flatnonzero(key[1:] == key[:-1])
+    shared = np.bincount(pair[same], np.minimum(weight_of[same], weight_of[same + 1]), n)
+    total = np.bincount(doc % n, weight, n) - shared
+    return np.where(total > 0, shared / np.maximum(total, 1), 0.0)
 
 
 def similarities(left: list[str], right: list[str]) -> np.ndarray:
     """Similarity of each pair of texts: the words they have in common, over
-    all their words.  It is 0 unless half of them stand in common runs of five,
-    so texts with the same words in another order aren't similar."""
-    n = len(left)
-    words = split([*left, *right])
-    size = np.bincount(words.doc, minlength=2 * n)
-
-    def share(marked: np.ndarray) -> np.ndarray:
-        number = np.bincount(words.doc[marked], minlength=2 * n)
-        both = np.minimum(number[:n], number[n:])
-        return both / np.maximum(size[:n] + size[n:] - both, 1)
-
-    run, start = runs(words, SHINGLE)
-    start = start[in_both(run, words.doc[start], n)]
-    # Every run starts and ends at a place of its own.
-    edges = np.zeros(len(words.doc) + 1, np.int64)
-    edges[start] += 1
-    edges[start + np.minimum(size[words.doc[start]], SHINGLE)] -= 1
-    in_runs = share(np.cumsum(edges[:-1]) > 0)
-    return np.where(in_runs >= IN_RUNS, share(in_both(words.hashes(), words.doc, n)), 0.0)
+    all their words.  It is 0 unless they have a quarter of their runs of five
+    in common, so the same words in another order don't make texts similar."""
+    runs, words = (common_share(left, right, size) for size in (SHINGLE, 1))
+    return np.where(runs >= COMMON_RUNS, words, 0.0)
 
 
 def with_bands(docs: DataFrame) -> DataFrame:
@@ -242,7 +223,7 @@ def near_duplicates(
     classes = materialize(connected_components(links), "classes")
     apart = materialize(left_apart(members, classes), "apart")
     more = compared(open_pairs(apart.where(F.col("size") <= SMALL), first), found)
-    links = links.select("a", "b").union(
+    links = classes.select("node", "component").toDF("a", "b").union(
         more.where(F.col("similarity") >= SIMILARITY).select("a", "b")
     )
     links = links.union(links_in_blocks(apart.where(F.col("size") > SMALL), found))
@@ -293,9 +274,9 @@ def open_pairs(apart: DataFrame, compared: DataFrame) -> DataFrame:
     )
 
 
-def shared_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The weight that every two texts share, and each text's weight."""
-    element, doc, weight = weighted_shingles(texts)
+def common_shares(texts: list[str], size: int) -> np.ndarray:
+    """``common_share`` of every two texts."""
+    element, doc, weight = weighted_shingles(texts, size)
     # The n-th occurrence of a shingle is an element of its own.
     times = weight.astype(np.int64)
     nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -313,34 +294,19 @@ def shared_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         block = np.zeros((len(texts), COLUMNS), np.float32)
         block[row[low:high], column[low:high] - at] = 1
         shared += block @ block.T
-    return shared, np.bincount(doc, minlength=len(texts))
+    total = np.bincount(doc, minlength=len(texts))
+    return shared / np.maximum(total[:, None] + total - shared, 1)
 
 
 def block_links(group: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect all classes in the group that have any between them.
-
-    The likeliest pairs come first, and pairs that these have connected are
-    left out.
-    """
-    texts, keys = group["text"].tolist(), group["text_key"].to_numpy()
-    shared, total = shared_weights(texts)
-    share = shared / np.maximum(total[:, None] + total - shared, 1)
-    _, label = np.unique(group["component"], return_inverse=True)
-    i, j = np.nonzero(np.triu(share >= COMMON_RUNS, 1) & (label[:, None] != label))
-    order = np.argsort(-share[i, j], kind="stable")
-    i, j = i[order], j[order]
-    a, b = [], []
-    while len(i):
-        now, i, later, j = i[:PAIRS_AT_ONCE], i[PAIRS_AT_ONCE:], j[:PAIRS_AT_ONCE], j[PAIRS_AT_ONCE:]
-        near = similarities([texts[x] for x in now], [texts[x] for x in later]) >= SIMILARITY
-        for x, y in zip(now[near], later[near], strict=True):
-            if label[x] != label[y]:
-                label[label == label[y]] = label[x]
-                a.append(keys[x])
-                b.append(keys[y])
-        apart = label[i] != label[j]
-        i, j = i[apart], j[apart]
-    return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+    """One link for every two classes in the group that have any."""
+    texts, component = group["text"].tolist(), group["component"].to_numpy()
+    near = common_shares(texts, SHINGLE) >= COMMON_RUNS
+    near &= common_shares(texts, 1) >= SIMILARITY - 1e-6
+    i, j = np.nonzero(near & (component[:, None] < component))
+    _, first = np.unique(np.stack([component[i], component[j]]), axis=1, return_index=True)
+    keys = group["text_key"].to_numpy()
+    return pd.DataFrame({"a": keys[i[first]], "b": keys[j[first]]})
 
 
 def links_in_blocks(apart: DataFrame, texts: DataFrame) -> DataFrame:
