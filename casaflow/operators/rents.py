@@ -76,7 +76,7 @@ def price_drops(raw: DataFrame) -> DataFrame:
         F.col("old.price").alias("old_price"),
         F.col("new.price").alias("new_price"),
         drop.alias("drop_eur"),
-        (100 * drop / F.col("old.price")).cast("double").alias("drop_pct"),
+        (100.0 * drop.cast("double") / F.col("old.price")).alias("drop_pct"),
         "suspect",
     )
 
