@@ -366,3 +366,42 @@ def price_drop_share(raw: DataFrame) -> DataFrame:
         F.count(F.when(F.col("price") < F.col("prev_price"), 1)).alias("n_dropped"),
     )
     return g.withColumn("drop_share", (F.col("n_dropped") / F.col("n_compared")).cast("double"))
+
+
+def survival(raw: DataFrame) -> DataFrame:
+    """Share of listings still on offer after each month, per area.
+
+    The product-limit estimate: a listing seen in the latest month counts as on
+    offer for as long as it is known, then drops out without counting as gone.
+    Areas are those of the last sighting, as stored.
+    """
+    life = raw.groupBy("id").agg(
+        (F.max(_month_index()) - F.min(_month_index()) + 1).cast("bigint").alias("months"),
+        F.min_by(F.struct("scraped_at", "freguesia"), F.struct(_neg_time(), "freguesia")).alias("l"),
+    )
+    gone = _month_index("l.scraped_at") < latest_month(raw)
+    ended = life.groupBy(F.col("l.freguesia").alias("freguesia"), "months").agg(
+        F.count_if(gone).alias("n_gone"), F.count_if(~gone).alias("n_open")
+    )
+    # From here on, one row per area and month.
+    longest = ended.groupBy("freguesia").agg(F.max("months").alias("longest"))
+    months = longest.select(
+        F.col("freguesia").alias("area"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), "longest")).alias("months_listed"),
+    )
+    same = F.col("area").eqNullSafe(F.col("freguesia")) & (F.col("months_listed") == F.col("months"))
+    filled = months.join(ended, same, "left").na.fill(0, ["n_gone", "n_open"])
+    in_order = Window.partitionBy("area").orderBy("months_listed")
+    onward = in_order.rowsBetween(0, Window.unboundedFollowing)
+    at_risk = filled.withColumn("n_at_risk", F.sum(F.col("n_gone") + F.col("n_open")).over(onward))
+    stay = 1 - F.col("n_gone") / F.col("n_at_risk")
+    # Once nobody is left the share is 0; a logarithm has no value there.
+    shares = at_risk.withColumn("stay", stay).withColumn(
+        "share_listed",
+        F.when(F.min("stay").over(in_order) <= 0, 0.0).otherwise(
+            F.exp(F.sum(F.when(F.col("stay") > 0, F.ln("stay"))).over(in_order))
+        ),
+    )
+    return shares.select(
+        F.col("area").alias("freguesia"), "months_listed", "n_at_risk", "n_gone", "n_open", "share_listed"
+    )

@@ -34,16 +34,21 @@ def training_rows(mart: DataFrame) -> DataFrame:
 
 @dataclass
 class RentModel:
-    fitted: PipelineModel
+    """A fitted model, or none where there were no rows to learn from."""
+
+    fitted: PipelineModel | None
+    areas: list[str]
     n_train: int
 
     @property
     def area_labels(self) -> list[str]:
-        # Areas are indexed in descending code-point order and the last index
-        # (the first area in code-point order) is the dropped baseline.
-        return list(self.fitted.stages[0].labelsArray[0])[:-1]
+        # Areas are in descending code-point order and the last one (the first
+        # area in code-point order) is the dropped baseline.
+        return self.areas[:-1]
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
+        if self.fitted is None:
+            return spark.createDataFrame([], "term string, coef double, n_train bigint")
         lr = self.fitted.stages[-1]
         coefs = [float(x) for x in lr.coefficients]
         names = list(NUMERIC_TERMS) + [f"area:{a}" for a in self.area_labels]
@@ -55,13 +60,14 @@ class RentModel:
     def estimate(self) -> Column:
         """The estimated rent, from columns named like the model's inputs;
         NULL where one of them or the area is unknown."""
+        if self.fitted is None:
+            return F.lit(None).cast("double")
         found = self.fitted.stages[-1]
         weights = [float(x) for x in found.coefficients]
         total = F.lit(float(found.intercept))
         for name, weight in zip(NUMERIC_TERMS, weights):
             total = total + F.col(name).cast("double") * weight
-        areas = list(self.fitted.stages[0].labelsArray[0])
-        by_area = zip(areas, weights[len(NUMERIC_TERMS) :] + [0.0])
+        by_area = zip(self.areas, weights[len(NUMERIC_TERMS) :] + [0.0])
         shift = F.create_map(*[F.lit(x) for pair in by_area for x in pair])
         return total + F.try_element_at(shift, F.col("geojson_name"))
 
@@ -70,16 +76,24 @@ def fit_rent_model(train: DataFrame) -> RentModel:
     """Least-squares fit without regularisation.
 
     Rows with equal features count as one with their mean price, weighted by
-    their number: the same coefficients from far fewer rows.
+    their number: the same coefficients from far fewer rows.  A single area
+    needs no indicator column.
     """
     train = train.groupBy("geojson_name", *NUMERIC_TERMS).agg(
         F.avg("label").alias("label"), F.count("*").cast("double").alias("n_rows")
     )
+    # One row per area, at most.
+    areas = [r[0] for r in train.select("geojson_name").distinct().collect()]
+    areas = sorted((a for a in areas if a is not None), reverse=True)
+    if not areas:
+        return RentModel(None, [], 0)
     indexer = StringIndexer(
         inputCol="geojson_name", outputCol="area_idx", stringOrderType="alphabetDesc", handleInvalid="skip"
     )
     encoder = OneHotEncoder(inputCols=["area_idx"], outputCols=["area_vec"], dropLast=True)
-    assembler = VectorAssembler(inputCols=list(NUMERIC_TERMS) + ["area_vec"], outputCol="features")
+    by_area = [indexer, encoder] if len(areas) > 1 else []
+    inputs = [*NUMERIC_TERMS, *(["area_vec"] if by_area else [])]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     lr = LinearRegression(
         featuresCol="features",
         labelCol="label",
@@ -94,8 +108,10 @@ def fit_rent_model(train: DataFrame) -> RentModel:
     # row count); keep the rows only for the duration of the fit.
     train = train.persist()
     try:
-        fitted = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
+        fitted = Pipeline(stages=[*by_area, assembler, lr]).fit(train)
         n_train = int(train.agg(F.sum("n_rows")).first()[0])
     finally:
         train.unpersist()
-    return RentModel(fitted, n_train)
+    if by_area:
+        areas = list(fitted.stages[0].labelsArray[0])
+    return RentModel(fitted, areas, n_train)

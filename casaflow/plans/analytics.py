@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.operators import areas, history, model, rents, reposts, sketches
+from casaflow.operators import areas, history, model, neighbours, rents, reposts, sketches
 from casaflow.plans import common
 
 
@@ -53,6 +53,11 @@ def time_on_market_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.time_on_market(common.raw(spark, data_dir))
 
 
+def listing_survival_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listings still on offer after each month, per area."""
+    return history.survival(common.raw(spark, data_dir))
+
+
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month rent changes of each listing."""
     return history.price_changes(common.raw(spark, data_dir))
@@ -116,6 +121,11 @@ def area_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.month_trend(common.mart_of(spark, data_dir))
 
 
+def area_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas that border each other, to compare thin areas with those around."""
+    return neighbours.neighbours(common.area_shapes(spark, data_dir))
+
+
 def area_rank_by_rent_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas ranked by average rent within each collection month."""
     return areas.rank_by_rent_month(area_month_trend(spark, data_dir))

@@ -48,6 +48,12 @@ def stream_capture_health_hourly(spark: SparkSession, data_dir: str) -> DataFram
     return sj.run_capture_health(spark, src, _paths(spark, "stream-health"))
 
 
+def crawl_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of failed pages per area, the sign of a portal that blocks the crawler."""
+    src = _source(spark, data_dir, "scrape_jobs", schemas.SCRAPE_JOBS)
+    return sj.run_failure_bursts(spark, src, _paths(spark, "stream-bursts"))
+
+
 def stream_sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated raw rows dropped as the log streams, first copy kept."""
     src = _source(spark, data_dir, "raw_listings", schemas.RAW_LISTINGS)

@@ -81,8 +81,8 @@ def ship_by_value() -> None:
     """
     from pyspark import cloudpickle
 
-    from casaflow.functions import htmlscan
-    from casaflow.operators import pages, sketches
+    from casaflow.functions import htmlscan, polygons
+    from casaflow.operators import neighbours, pages, sketches
 
-    for module in (htmlscan, pages, sketches):
+    for module in (htmlscan, polygons, neighbours, pages, sketches):
         cloudpickle.register_pickle_by_value(module)

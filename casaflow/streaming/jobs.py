@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casaflow import schemas
-from casaflow.functions import clean
+from casaflow.functions import clean, urls
 from casaflow.operators import frontier, pages as pg, staging
 
 
@@ -119,7 +119,9 @@ def read_sink(spark: SparkSession, paths: StreamPaths, schema: StructType) -> Da
     """The sink folder as a batch table (empty when nothing was written)."""
     try:
         return spark.read.schema(schema).parquet(paths.sink)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -175,6 +177,21 @@ def distinct_sightings(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates([f.name for f in schemas.RAW_LISTINGS.fields])
 
 
+def failure_bursts(jobs: DataFrame) -> DataFrame:
+    """Runs of failed pages per area slug: a failure less than ten minutes after
+    another belongs to the same burst, whatever succeeded in between."""
+    failed = jobs.where(F.col("status") == frontier.FAILURE)
+    # A session also takes in what comes exactly at its end.
+    session = F.session_window("scraped_at", "9 minutes 59 seconds 999 milliseconds 999 microseconds")
+    bursts = failed.groupBy(urls.area_of("url").alias("slug"), session.alias("w")).agg(
+        F.min("scraped_at").alias("burst_start"),
+        F.max("scraped_at").alias("burst_end"),
+        F.count("*").alias("n_failures"),
+        F.size(F.collect_set("url")).cast("bigint").alias("n_urls"),
+    )
+    return bursts.drop("w")
+
+
 # Jobs --------------------------------------------------------------------------
 
 
@@ -224,6 +241,18 @@ def run_capture_health(spark: SparkSession, source: DataFrame, paths: StreamPath
     )
 
 
+def run_failure_bursts(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
+    """Bursts of failures as the job log grows; late rows can join two bursts."""
+    _run_complete(failure_bursts(source), paths, available_now)
+    return read_result(
+        spark,
+        paths,
+        StructType.fromDDL(
+            "slug string, burst_start timestamp_ntz, burst_end timestamp_ntz, n_failures bigint, n_urls bigint"
+        ),
+    )
+
+
 def run_sighting_dedup(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
     _run_append(distinct_sightings(source), paths, available_now)
     return read_sink(spark, paths, schemas.RAW_LISTINGS)
