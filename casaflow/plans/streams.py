@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casaflow import schemas, session
-from casaflow.plans import common
+from casaflow.plans import common, ingest
+from casaflow.sources.logs import LogTables
 from casaflow.streaming import jobs as sj
 
 
@@ -54,6 +55,32 @@ def crawl_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.run_failure_bursts(spark, src, _paths(spark, "stream-bursts"))
 
 
+def stream_capture_log_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured pages paired with their job-log rows, to find pages that no run
+    logged.  The job log is the stored one and what this month's run adds."""
+    logs = LogTables.under(common.work_dir(spark, "logs"), history=data_dir)
+    ingest.run_ingest(
+        spark,
+        common.pages(spark, data_dir),
+        common.area_map(spark, data_dir),
+        logs,
+        common.RUN_AS_OF,
+        common.PORTAL_BASE_URL,
+        common.MUNICIPALITY,
+    )
+    pages = _source(spark, data_dir, "page_snapshots", schemas.PAGE_SNAPSHOTS)
+    jobs = _source(spark, data_dir, "scrape_jobs", schemas.SCRAPE_JOBS)
+    added = sj.read_stream(spark, logs.jobs_path, schemas.SCRAPE_JOBS)
+    jobs = jobs.union(added.select(jobs.columns))
+    return sj.run_logged_pages(spark, pages, jobs, _paths(spark, "stream-logged"))
+
+
+def stream_delisting_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that haven't been seen for 45 days as the raw log streams in."""
+    src = _source(spark, data_dir, "raw_listings", schemas.RAW_LISTINGS)
+    return sj.run_delisting_alerts(spark, src, _paths(spark, "stream-delisted"))
+
+
 def stream_sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated raw rows dropped as the log streams, first copy kept."""
     src = _source(spark, data_dir, "raw_listings", schemas.RAW_LISTINGS)

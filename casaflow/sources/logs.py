@@ -128,6 +128,22 @@ def append_jobs(df: DataFrame, logs: LogTables, as_of: dt.datetime | None = None
     _append(_stamp(df, schemas.SCRAPE_JOBS, as_of), logs.jobs_path)
 
 
+def _swap_in(spark: SparkSession, new: str, path: str) -> str | None:
+    """Put the finished table ``new`` in the place of ``path``, by renames only.
+    Returns the folder where the table from before now lies, if there was one."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    stored = hadoop.Path(path)
+    files = stored.getFileSystem(spark._jsc.hadoopConfiguration())
+    old = f"{path}-old-{uuid.uuid4().hex[:12]}" if files.exists(stored) else None
+    moves = [(hadoop.Path(new), stored)]
+    if old is not None:
+        moves.insert(0, (stored, hadoop.Path(old)))
+    for source, target in moves:
+        if not files.rename(source, target):
+            raise OSError(f"could not rename {source.toString()} to {target.toString()}")
+    return old
+
+
 def replace_listings(df: DataFrame, logs: LogTables) -> str:
     """Replace the stored listing log by ``df``, which may be read from it.
 
@@ -136,17 +152,10 @@ def replace_listings(df: DataFrame, logs: LogTables) -> str:
     Returns the folder where the old log now lies.
     """
     spark = df.sparkSession
-    suffix = uuid.uuid4().hex[:12]
-    new, old = f"{logs.listings_path}-new-{suffix}", f"{logs.listings_path}-old-{suffix}"
+    new = f"{logs.listings_path}-new-{uuid.uuid4().hex[:12]}"
     _create_empty(spark, schemas.RAW_LISTINGS, new)
     _append(_stamp(df, schemas.RAW_LISTINGS, None), new)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    stored = hadoop.Path(logs.listings_path)
-    files = stored.getFileSystem(spark._jsc.hadoopConfiguration())
-    for source, target in ((stored, hadoop.Path(old)), (hadoop.Path(new), stored)):
-        if not files.rename(source, target):
-            raise OSError(f"could not rename {source.toString()} to {target.toString()}")
-    return old
+    return _swap_in(spark, new, logs.listings_path)
 
 
 @dataclass(frozen=True)
@@ -160,8 +169,15 @@ class ModelTables:
 
 
 def overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` in full and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the table at ``path`` in full and return it read back.
+
+    The new table is written beside the old one and takes its place when it is
+    complete, so a write that fails leaves the old table readable.  The old
+    table stays in a folder beside it, named ``...-old-...``.
+    """
+    new = f"{path}-new-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(new)
+    _swap_in(df.sparkSession, new, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -34,7 +35,8 @@ from pyspark.sql.types import StructType
 
 from casaflow import schemas
 from casaflow.functions import clean, urls
-from casaflow.operators import frontier, pages as pg, staging
+from casaflow.operators import frontier, history, pages as pg, staging
+from casaflow.session import materialize
 
 
 @dataclass(frozen=True)
@@ -99,12 +101,20 @@ def _run_append(df: DataFrame, paths: StreamPaths, available_now: bool = True) -
     _start(writer, available_now)
 
 
-def _run_complete(df: DataFrame, paths: StreamPaths, available_now: bool = True) -> None:
+def _run_complete(
+    df: DataFrame,
+    paths: StreamPaths,
+    available_now: bool = True,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Run an aggregation in complete mode; every batch writes the whole
-    current result to a new folder in the sink."""
+    current result to a new folder in the sink.  ``finish`` turns the stored
+    aggregate into the result and may read it more than once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         name = f"result-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        if finish is not None:
+            batch = finish(materialize(batch, "aggregate"))
         batch.write.parquet(os.path.join(paths.sink, name))
 
     writer = (
@@ -192,6 +202,46 @@ def failure_bursts(jobs: DataFrame) -> DataFrame:
     return bursts.drop("w")
 
 
+def logged_pages(pages: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every captured page with the first job row for its URL in the 24 hours
+    after it, or NULLs where no run has logged the page (yet).
+
+    Both streams are grouped by URL together, so it doesn't matter which of the
+    two rows comes first or how late the other one is.  The state holds the
+    attempts and job times of each URL.
+    """
+    page = F.struct("attempt", "fetched_at")
+    job = F.struct("scraped_at", (F.col("status") != frontier.SUCCESS).alias("failed"))
+    no_page = F.lit(None).cast("struct<attempt:int,fetched_at:timestamp_ntz>")
+    no_job = F.lit(None).cast("struct<scraped_at:timestamp_ntz,failed:boolean>")
+    both = pages.select("url", page.alias("page"), no_job.alias("job")).union(
+        jobs.select("url", no_page.alias("page"), job.alias("job"))
+    )
+    by_url = both.groupBy("url").agg(F.collect_set("page").alias("pages"), F.collect_set("job").alias("jobs"))
+    each = by_url.select("url", F.explode("pages").alias("page"), "jobs")
+    fetched = F.col("page.fetched_at")
+    end = fetched + F.expr("INTERVAL 24 HOURS")
+    own = F.filter("jobs", lambda j: (j["scraped_at"] >= fetched) & (j["scraped_at"] <= end))
+    # Of rows with one time, a success comes first.
+    first = each.withColumn("first", F.array_min(own))
+    status = F.when(F.col("first.failed"), frontier.FAILURE).when(~F.col("first.failed"), frontier.SUCCESS)
+    return first.select(
+        "url", "page.attempt", "page.fetched_at", F.col("first.scraped_at").alias("logged_at"), status.alias("status")
+    )
+
+
+def delisted(last_seen: DataFrame, days: int = 45) -> DataFrame:
+    """Listings not seen for ``days`` before the latest sighting of any listing,
+    from each listing's last sighting."""
+    # One row, so the join is a filter.
+    present = last_seen.agg(F.max("scraped_at").alias("present"))
+    alert_at = F.col("scraped_at") + F.make_dt_interval(days=F.lit(days))
+    return (
+        last_seen.join(F.broadcast(present), alert_at <= F.col("present"))
+        .select("id", "freguesia", F.col("scraped_at").alias("last_seen"), alert_at.alias("alert_at"))
+    )
+
+
 # Jobs --------------------------------------------------------------------------
 
 
@@ -253,6 +303,33 @@ def run_failure_bursts(spark: SparkSession, source: DataFrame, paths: StreamPath
     )
 
 
+def run_logged_pages(
+    spark: SparkSession, pages: DataFrame, jobs: DataFrame, paths: StreamPaths, available_now: bool = True
+) -> DataFrame:
+    """Captured pages and their job rows, paired as both streams grow."""
+    _run_complete(logged_pages(pages, jobs), paths, available_now)
+    return read_result(
+        spark,
+        paths,
+        StructType.fromDDL(
+            "url string, attempt int, fetched_at timestamp_ntz, logged_at timestamp_ntz, status string"
+        ),
+    )
+
+
+def run_delisting_alerts(
+    spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True
+) -> DataFrame:
+    """Alerts that stand after each batch, also for listings without new rows;
+    a listing that returns has none in the next result."""
+    _run_complete(history.last_sightings(source), paths, available_now, finish=delisted)
+    return read_result(
+        spark,
+        paths,
+        StructType.fromDDL("id string, freguesia string, last_seen timestamp_ntz, alert_at timestamp_ntz"),
+    )
+
+
 def run_sighting_dedup(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
     _run_append(distinct_sightings(source), paths, available_now)
     return read_sink(spark, paths, schemas.RAW_LISTINGS)
