@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.operators import areas, history, model, neighbours, rents, reposts, sketches
+from casaflow.operators import areas, comparables, history, model, neighbours, rents, reposts, sketches
 from casaflow.plans import common
 
 
@@ -200,6 +200,14 @@ def rent_estimate_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar current listings of each current listing."""
+    raw = common.raw(spark, data_dir)
+    seen = F.year("last_seen") * 12 + F.month("last_seen") - 1
+    current = history.latest_state(raw).where(seen == history.latest_month(raw))
+    return comparables.comparables(current)
+
+
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids that look like reposts of one property, grouped."""
     return reposts.repost_groups(common.raw(spark, data_dir))
