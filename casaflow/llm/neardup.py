@@ -38,9 +38,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # Share of all runs that two similar texts have in common.
 COMMON_RUNS = 0.25
-# One pair in 90 shares no band if it has two thirds of its runs in common, one in
-# 13 if it has 60 %.
-BANDS, ROWS = 32, 5
+# One pair in 6,000 shares no band if it has two thirds of its runs in common, one
+# in 50 if it has 55 %.
+BANDS, ROWS = 40, 4
 # Groups up to this size are compared pair by pair, larger ones in blocks.
 SMALL = 48
 BLOCK = 256
@@ -257,8 +257,7 @@ def left_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
     several = placed.groupBy("band").agg(
         (F.min("component") < F.max("component")).alias("several")
     )
-    several = materialize(several.where("several"), "several")
-    return placed.join(several, "band").select("band", "size", "text_key", "component")
+    return placed.join(several.where("several"), "band").select("band", "size", "text_key", "component")
 
 
 def open_pairs(apart: DataFrame, compared: DataFrame) -> DataFrame:
