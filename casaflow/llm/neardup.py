@@ -219,15 +219,12 @@ def near_duplicates(
     found = materialize(found.dropDuplicates(["text_key"]), "texts")
 
     first = materialize(compared(pairs, found), "compared")
-    links = first.where(F.col("similarity") >= SIMILARITY)
-    classes = materialize(connected_components(links), "classes")
-    apart = materialize(left_apart(members, classes), "apart")
+    links = first.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    apart = materialize(left_apart(members, same_leader(links)), "apart")
     more = compared(open_pairs(apart.where(F.col("size") <= SMALL), first), found)
-    links = classes.select("node", "component").toDF("a", "b").union(
-        more.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-    )
+    links = links.union(more.where(F.col("similarity") >= SIMILARITY).select("a", "b"))
     links = links.union(links_in_blocks(apart.where(F.col("size") > SMALL), found))
-    classes = materialize(connected_components(links), "classes")
+    classes = connected_components(links)
 
     keyed = rows.select("doc_id", "text_key").join(
         classes.withColumnRenamed("node", "text_key"), "text_key", "left"
@@ -248,6 +245,18 @@ def near_duplicates(
     )
 
 
+def same_leader(links: DataFrame) -> DataFrame:
+    """(node, component): texts linked to a leader ``a``, or to a text linked to
+    it, share a component.  Most classes are found whole by this; the others
+    stay in parts that are compared further."""
+    nearest = links.groupBy("b").agg(F.min("a").alias("a"))
+    nearest = materialize(nearest, "nearest")
+    further = nearest.select(F.col("b").alias("a"), F.col("a").alias("further"))
+    return nearest.join(further, "a", "left").select(
+        F.col("b").alias("node"), F.coalesce("further", "a").alias("component")
+    )
+
+
 def left_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of band groups that still lie in several classes."""
     placed = members.join(
