@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.operators import areas, comparables, history, model, neighbours, rents, reposts, sketches
+from casaflow.operators import (
+    areas,
+    combinations,
+    comparables,
+    history,
+    model,
+    neighbours,
+    rents,
+    reposts,
+    shifts,
+    sketches,
+)
 from casaflow.plans import common
 
 
@@ -136,6 +147,11 @@ def area_rent_change_mom(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.rent_change_mom(area_month_trend(spark, data_dir))
 
 
+def rent_shift_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of steady rent per area, and the change between them."""
+    return shifts.rent_shifts(common.mart_of(spark, data_dir))
+
+
 def rent_per_sqm_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average rent per square metre per area."""
     return areas.rent_per_sqm(common.mart_of(spark, data_dir))
@@ -166,6 +182,11 @@ def approx_top_detail_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.top_phrases(common.raw(spark, data_dir))
 
 
+def feature_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature phrases that listings advertise together, against chance."""
+    return combinations.combinations(common.raw(spark, data_dir))
+
+
 def rent_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of a least-squares rent model on features and areas."""
     fitted = model.fit_rent_model(model.training_rows(common.mart_of(spark, data_dir)))

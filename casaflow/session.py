@@ -82,7 +82,7 @@ def ship_by_value() -> None:
     from pyspark import cloudpickle
 
     from casaflow.functions import htmlscan, polygons
-    from casaflow.operators import neighbours, pages, sketches
+    from casaflow.operators import neighbours, pages, shifts, sketches
 
-    for module in (htmlscan, polygons, neighbours, pages, sketches):
+    for module in (htmlscan, polygons, neighbours, pages, shifts, sketches):
         cloudpickle.register_pickle_by_value(module)

@@ -39,7 +39,7 @@ class LogTables:
         return cls(os.path.join(root, "raw_listings"), os.path.join(root, "scrape_jobs"), history)
 
 
-def _exists(spark: SparkSession, schema, path: str) -> bool:
+def exists(spark: SparkSession, schema, path: str) -> bool:
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
         return True
@@ -64,7 +64,7 @@ def init_tables(spark: SparkSession, logs: LogTables) -> list[str]:
     """
     created = []
     for schema, path in ((schemas.RAW_LISTINGS, logs.listings_path), (schemas.SCRAPE_JOBS, logs.jobs_path)):
-        if not _exists(spark, schema, path):
+        if not exists(spark, schema, path):
             _create_empty(spark, schema, path)
             created.append(path)
     return created
@@ -128,17 +128,21 @@ def append_jobs(df: DataFrame, logs: LogTables, as_of: dt.datetime | None = None
     _append(_stamp(df, schemas.SCRAPE_JOBS, as_of), logs.jobs_path)
 
 
-def _swap_in(spark: SparkSession, new: str, path: str) -> str | None:
+def swap_in(spark: SparkSession, new: str, path: str, old: str | None = None) -> str | None:
     """Put the finished table ``new`` in the place of ``path``, by renames only.
-    Returns the folder where the table from before now lies, if there was one."""
+    Returns the folder where the table from before now lies, if there was one:
+    ``old``, or a new name beside ``path``."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     stored = hadoop.Path(path)
     files = stored.getFileSystem(spark._jsc.hadoopConfiguration())
-    old = f"{path}-old-{uuid.uuid4().hex[:12]}" if files.exists(stored) else None
     moves = [(hadoop.Path(new), stored)]
-    if old is not None:
+    if files.exists(stored):
+        old = old or f"{path}-old-{uuid.uuid4().hex[:12]}"
         moves.insert(0, (stored, hadoop.Path(old)))
+    else:
+        old = None
     for source, target in moves:
+        files.mkdirs(target.getParent())
         if not files.rename(source, target):
             raise OSError(f"could not rename {source.toString()} to {target.toString()}")
     return old
@@ -155,7 +159,7 @@ def replace_listings(df: DataFrame, logs: LogTables) -> str:
     new = f"{logs.listings_path}-new-{uuid.uuid4().hex[:12]}"
     _create_empty(spark, schemas.RAW_LISTINGS, new)
     _append(_stamp(df, schemas.RAW_LISTINGS, None), new)
-    return _swap_in(spark, new, logs.listings_path)
+    return swap_in(spark, new, logs.listings_path)
 
 
 @dataclass(frozen=True)
@@ -177,7 +181,7 @@ def overwrite(df: DataFrame, path: str) -> DataFrame:
     """
     new = f"{path}-new-{uuid.uuid4().hex[:12]}"
     df.write.parquet(new)
-    _swap_in(df.sparkSession, new, path)
+    swap_in(df.sparkSession, new, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
