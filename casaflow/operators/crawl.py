@@ -1,4 +1,4 @@
-"""Crawl health from the job log: outcomes, coverage gaps and recoveries."""
+"""Crawl health from the job log and the captured pages: outcomes, gaps and recoveries."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions.clean import listing_month, listing_year
-from casaflow.functions.urls import area_of, page_url
-from casaflow.operators import frontier
+from casaflow.functions.urls import PAGE_SUFFIX, area_of, page_number_of, page_url
+from casaflow.operators import frontier, pages
+from casaflow.session import materialize
 
 
 def _job_month(df: DataFrame) -> list:
@@ -107,3 +108,42 @@ def retry_recoveries(jobs: DataFrame) -> DataFrame:
     micros = ((day.cast("bigint") * 24 + hour) * 60 + minute) * 60_000_000 + (second * 1_000_000).cast("bigint")
     delay = micros / F.lit(3_600_000_000.0)
     return rec.select("url", "job_year", "job_month", "first_failure", "recovered_at", delay.cast("double").alias("delay_hours"))
+
+
+def capture_completeness(scanned: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per seed ``(slug, url)`` with a good capture: the listings its area
+    announces against those on its captured pages.
+
+    Listings move between result pages while a crawl runs, so some are seen
+    twice and others never.  Only the chosen attempt of each page counts.
+    """
+    attempt = F.col("attempt").between(1, pages.MAX_ATTEMPTS)
+    ids = F.transform("items", lambda item: item["id"])
+    best = F.min(F.struct("attempt", "page_count", "min_count", ids.alias("ids")))
+    chosen = pages.with_goodness(scanned).where(F.col("good") & attempt).groupBy("url").agg(best.alias("best"))
+    # Read twice below, for the seeds and for their pages.
+    chosen = materialize(chosen.select("url", "best.*"), "captured-pages")
+    areas = seeds.join(chosen, "url").select(
+        "slug",
+        F.col("url").alias("seed"),
+        F.col("min_count").alias("n_announced"),
+        F.greatest("page_count", F.lit(1)).cast("long").alias("n_pages"),
+    )
+    number = page_number_of("url")
+    captured = chosen.select(
+        "url", number.alias("number"), "ids", F.regexp_replace("url", PAGE_SUFFIX + "[0-9]+$", "").alias("seed")
+    )
+    follow_on = (F.col("number") >= 2) & (F.col("url") == page_url("seed", "number"))
+    announced = (F.col("url") == F.col("seed")) | (follow_on & (F.col("number") <= F.col("n_pages")))
+    return (
+        areas.join(captured, "seed")
+        .where(announced)
+        .select("slug", "n_announced", "n_pages", "url", F.explode_outer("ids").alias("id"))
+        .groupBy("slug", "n_announced", "n_pages")
+        .agg(
+            F.count_distinct("url").alias("n_captured"),
+            F.count("id").alias("n_articles"),
+            F.count_distinct("id").alias("n_listings"),
+        )
+        .withColumn("share", F.col("n_listings") / F.nullif(F.col("n_announced"), F.lit(0)))
+    )

@@ -57,9 +57,10 @@ class RentModel:
             "n_train", F.lit(self.n_train).cast("bigint")
         )
 
-    def estimate(self) -> Column:
+    def estimate(self, any_area: bool = False) -> Column:
         """The estimated rent, from columns named like the model's inputs;
-        NULL where one of them or the area is unknown."""
+        NULL where one of them is.  An area the model has not seen gives NULL
+        too, or with ``any_area`` counts as an average one."""
         if self.fitted is None:
             return F.lit(None).cast("double")
         found = self.fitted.stages[-1]
@@ -67,9 +68,12 @@ class RentModel:
         total = F.lit(float(found.intercept))
         for name, weight in zip(NUMERIC_TERMS, weights):
             total = total + F.col(name).cast("double") * weight
-        by_area = zip(self.areas, weights[len(NUMERIC_TERMS) :] + [0.0])
-        shift = F.create_map(*[F.lit(x) for pair in by_area for x in pair])
-        return total + F.try_element_at(shift, F.col("geojson_name"))
+        shifts = weights[len(NUMERIC_TERMS) :] + [0.0]
+        by_area = F.create_map(*[F.lit(x) for pair in zip(self.areas, shifts) for x in pair])
+        shift = F.try_element_at(by_area, F.col("geojson_name"))
+        if any_area:
+            shift = F.coalesce(shift, F.lit(sum(shifts) / len(shifts)))
+        return total + shift
 
 
 def fit_rent_model(train: DataFrame) -> RentModel:
@@ -115,3 +119,27 @@ def fit_rent_model(train: DataFrame) -> RentModel:
     if by_area:
         areas = list(fitted.stages[0].labelsArray[0])
     return RentModel(fitted, areas, n_train)
+
+
+def rent_ranges(listings: DataFrame, earlier: DataFrame, share: float = 0.8) -> DataFrame:
+    """``listings`` with ``rent_low`` and ``rent_high``, between which about
+    ``share`` of the rents of such homes lie.
+
+    The model learns the logarithm of the rents in ``earlier`` (mart rows), so a
+    misread price weighs little.  The range then spans the middle ``share`` of
+    what rents in the area deviate from it, or of all deviations where the area is
+    new.  NULL where a feature is unknown or there is nothing to learn from.
+    """
+    train = training_rows(earlier).where("label > 0").withColumn("label", F.log("label"))
+    fitted = fit_rent_model(train)
+    tails = [(1 - share) / 2, (1 + share) / 2]
+    deviation = F.percentile_approx(F.col("label") - fitted.estimate(), tails, 10000)
+    by_area = train.groupBy(F.col("geojson_name").alias("area")).agg(deviation.alias("own"))
+    usual = F.coalesce("own", train.select(deviation).scalar())
+    level = fitted.estimate(any_area=True)
+    return (
+        listings.join(by_area, F.col("geojson_name") == F.col("area"), "left")
+        .withColumn("rent_low", F.exp(level + usual[0]))
+        .withColumn("rent_high", F.exp(level + usual[1]))
+        .drop("area", "own")
+    )

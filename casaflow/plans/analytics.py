@@ -201,17 +201,8 @@ def rent_estimate_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     ``price_ratio`` above 1 marks an offer priced above the estimate.  The
     estimate is NULL where a feature is unknown or the area is new.
     """
-    mart = common.mart_of(spark, data_dir)
-    month = F.col("listing_year") * 12 + F.col("listing_month")
-    latest = mart.select(F.max(month)).scalar()
-    train = model.training_rows(mart.where(month < latest))
-    fitted = model.fit_rent_model(train)
-    raw = common.raw(spark, data_dir)
-    state = history.latest_state(raw)
-    names = common.area_map(spark, data_dir).select("slug", F.col("geoJSON").alias("geojson_name"))
-    current = state.where(
-        (F.year("last_seen") * 12 + F.month("last_seen")) == history.latest_month(raw) + 1
-    ).join(names, state["freguesia"] == names["slug"], "inner")
+    fitted = model.fit_rent_model(model.training_rows(_earlier_months(spark, data_dir)))
+    current = _current_listings(spark, data_dir)
     return current.withColumn("estimated_price", fitted.estimate()).select(
         "id",
         "geojson_name",
@@ -221,6 +212,29 @@ def rent_estimate_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rent_range_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range in which about 80 % of rents like each current listing's lie,
+    learned from earlier months."""
+    current, earlier = _current_listings(spark, data_dir), _earlier_months(spark, data_dir)
+    return model.rent_ranges(current, earlier).select("id", "price", "rent_low", "rent_high")
+
+
+def _earlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows from before the latest month of the log."""
+    month = F.col("listing_year") * 12 + F.col("listing_month") - 1
+    return common.mart_of(spark, data_dir).where(month < history.latest_month(common.raw(spark, data_dir)))
+
+
+def _current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of each listing seen in the latest month, with its area's name."""
+    raw = common.raw(spark, data_dir)
+    state = history.latest_state(raw)
+    names = common.area_map(spark, data_dir).select("slug", F.col("geoJSON").alias("geojson_name"))
+    return state.where(
+        (F.year("last_seen") * 12 + F.month("last_seen")) == history.latest_month(raw) + 1
+    ).join(names, state["freguesia"] == names["slug"], "inner")
+
+
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar current listings of each current listing."""
     raw = common.raw(spark, data_dir)

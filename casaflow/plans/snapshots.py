@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casaflow.operators import crawl, frontier
 from casaflow.operators import pages as pg
 from casaflow.plans import common
 
@@ -61,3 +62,11 @@ def page_listing_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen result pages holding fewer than a full page of listings
     although they are not their area's last page."""
     return pg.listing_count_check(_scanned(spark, data_dir))
+
+
+def listing_capture_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings each area announces against those found on its captured pages."""
+    seeds = frontier.seed_urls(
+        common.area_map(spark, data_dir), common.PORTAL_BASE_URL, common.MUNICIPALITY
+    )
+    return crawl.capture_completeness(_scanned(spark, data_dir), seeds)
