@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casaflow.llm.slices import by_size
-from casaflow.session import materialize
+from casaflow.session import bound_batches, materialize
 
 # ASCII letters, digits, and every character beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -35,6 +35,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 # Text in one grid, in bytes.
 GRID_TEXT = 4_000_000
+# Grids in one file of the index; each takes some megabytes.
+GRIDS_PER_FILE = 4
 # Ranges that a search looks into at once.
 RANGES_AT_ONCE = 64
 # Terms of queries that are sent to the tasks at once.
@@ -164,7 +166,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     ["terms", "documents", "ids", "masks", "impacts"],
                 )
 
-    return materialize(given.mapInArrow(run, INDEX), "text-index"), documents
+    bound_batches(docs.sparkSession)
+    return materialize(given.mapInArrow(run, INDEX), "text-index", GRIDS_PER_FILE), documents
 
 
 def search(

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 16_000_000
 # Settings for large runs: adaptive execution re-plans joins and partition
 # counts from measured shuffle sizes and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -15,7 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 1024 * 1024),
+    BATCH_LIMIT: str(BATCH_BYTES),
 }
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,14 +54,25 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers in batches of about ``BATCH_BYTES`` at most.
+
+    A worker holds several copies of its batch, and as many workers run as an
+    executor has cores.  A limit that the session sets itself stays.
+    """
+    if BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared directory for one run's tables."""
     return os.path.join(shared_dir(spark), f"casaflow-{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, rows_per_file: int | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared folder and
-    return the table read back.
+    return the table read back.  Tables with very large rows take few
+    ``rows_per_file``, as Spark holds thousands of a file's rows at once.
 
     This cuts the lineage like a reliable checkpoint, but computes ``df``
     only once (a checkpoint of an unpersisted DataFrame computes it twice),
@@ -67,7 +80,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**{"maxRecordsPerFile": rows_per_file} if rows_per_file else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -180,3 +180,12 @@ def test_ranking_of_empty_tables(spark):
     asked = docs.withColumnRenamed("doc_id", "item_id")
     assert ranking.top_documents(docs.limit(0), asked).count() == 0
     assert ranking.top_documents(docs, asked.limit(0)).count() == 0
+
+
+def test_ranking_index_has_few_grids_a_file(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "GRID_TEXT", 300)
+    docs = spark.createDataFrame([(i, "some words " * 20) for i in range(40)], DOCS).coalesce(1)
+    index, _ = ranking.build_index(docs)
+    grids = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert sum(grids) > 10
+    assert max(grids) <= ranking.GRIDS_PER_FILE
