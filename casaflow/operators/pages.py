@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from casaflow import schemas
 from casaflow.functions.htmlscan import scan
 from casaflow.functions.urls import area_of
-from casaflow.session import materialize, ship_by_value
+from casaflow.session import bound_batches, materialize, ship_by_value
 
 # The portal shows this many listings per result page.
 PAGE_SIZE = 30
@@ -70,9 +70,8 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     ``count_texts``, ``has_article``, ``has_detail``, ``has_container``,
     ``n_articles`` and ``items``.  Select the needed columns first: the
     optimizer cannot prune through the Python step.  Arrow batches are
-    bounded in bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``, so
-    large pages do not blow up a worker.  The scan is narrow: it keeps the
-    input partitioning and adds no shuffle.
+    bounded in bytes, so many or large pages do not blow up a worker.  The
+    scan is narrow: it keeps the input partitioning and adds no shuffle.
     """
     keep = [c for c in pages.columns if c != "html"]
     out_schema = StructType(
@@ -80,6 +79,7 @@ def scan_pages(pages: DataFrame) -> DataFrame:
         + [f for f in schemas.SCANNED_PAGE.fields if f.name not in ("url", "attempt")]
     )
     ship_by_value()
+    bound_batches(pages.sparkSession)
     return pages.mapInArrow(_scanner(keep), out_schema)
 
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
-from casaflow import schemas
+from casaflow import schemas, session
 from casaflow.functions import htmlscan
 from casaflow.operators import pages as pg
 
@@ -219,3 +220,19 @@ def test_scanner_agrees_with_pattern_extraction_on_captured_pages(folder):
         assert got == want, r["url"]
         checked += len(want)
     assert checked > 0
+
+
+def test_workers_get_large_pages_in_small_batches(spark):
+    spark.conf.unset(session.BATCH_LIMIT)
+    pages = spark.range(45, numPartitions=1).selectExpr(
+        "concat('u', id) url", "1 attempt", "repeat('x', 1000000) html"
+    )
+    pg.scan_pages(pages)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r[0] for r in pages.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) > 45_000_000
+    assert max(found) < session.BATCH_BYTES + 2_000_000
