@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casaflow.llm.components import connected_components
+from casaflow.operators.components import connected_components
 from casaflow.llm.words import mixed
 from casaflow.session import materialize
 

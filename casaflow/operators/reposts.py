@@ -5,10 +5,7 @@ non-empty title, or the same price text and the same non-empty joined
 detail text.  Groups are the connected components of those links.
 
 Links are built as stars, never as all pairs: every id of a shared key is
-linked to the key's smallest id, which is one aggregation per key.  The
-components then come from iterative minimum-label propagation with pointer
-jumping over those edges; each round is two joins and an aggregation keyed
-by node, and its result is written out to cut the lineage.
+linked to the key's smallest id, which is one aggregation per key.
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions.clean import detail_text
-from casaflow.session import materialize
+from casaflow.operators.components import connected_components
 
 
 def link_edges(raw: DataFrame) -> DataFrame:
@@ -39,48 +36,11 @@ def link_edges(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, label)``: label = the smallest node of the node's component.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label.  Stops when no label
-    changes.
-    """
-    both = materialize(
-        edges.select("src", "dst").unionByName(
-            edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        ),
-        "edges",
-    )
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")).select(
-        "node", F.least("node", "m").alias("label")
-    )
-    labels = materialize(labels, "labels")
-    while True:
-        prop = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("nlabel"))
-        # Stored, as the jump reads it twice; both sides of that join are then
-        # shuffled on their own, so a large group's label can be split.
-        step = labels.join(prop, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-        )
-        step = materialize(step, "steps")
-        jump = step.alias("a").join(
-            step.select(F.col("node").alias("l"), F.col("label").alias("ll")), F.col("a.label") == F.col("l"), "left"
-        ).select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        stored = materialize(jump, "labels")
-        labels = stored.select("node", "label")
-        if stored.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels
-
-
 def repost_groups(raw: DataFrame) -> DataFrame:
     """``(id, group_id, group_size)`` for every id linked to another id."""
-    comps = connected_components(link_edges(raw))
-    sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return comps.join(sizes, "label").select(
-        F.col("node").alias("id"), F.col("label").alias("group_id"), "group_size"
+    links = link_edges(raw).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    comps = connected_components(links)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("id"), F.col("component").alias("group_id"), "group_size"
     )

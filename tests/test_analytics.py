@@ -230,3 +230,19 @@ def test_repost_groups_with_one_hot_key(spark):
     assert len(got) == 6000
     assert got["h02999"] == ("h00000", 3000)
     assert got["p00003"] == ("p00002", 2)
+
+
+def test_repost_groups_turns_grow_slowly_with_a_chain(spark):
+    from casaflow import session
+    from casaflow.operators import reposts
+
+    # Made-up rows: neighbours of a chain share a title.  The smallest id is at one
+    # end, and the others fall towards the other end.
+    ids = ["000", *[f"{i:03d}" for i in range(60, 0, -1)]]
+    rows = [(i, None, f"t{k}", None, None, "a", None) for k, pair in enumerate(zip(ids, ids[1:])) for i in pair]
+    raw = spark.createDataFrame(rows, "id string, price string, title string, detail array<string>, tags array<string>, freguesia string, scraped_at timestamp_ntz")
+    before = set(os.listdir(session.shared_dir(spark).removeprefix("file:")))
+    got = {r.id: (r.group_id, r.group_size) for r in reposts.repost_groups(raw).collect()}
+    stored = set(os.listdir(session.shared_dir(spark).removeprefix("file:"))) - before
+    assert got == {i: ("000", 61) for i in ids}
+    assert len(stored) <= 30
