@@ -26,6 +26,9 @@ PAGE_SIZE = 30
 # Attempts per URL that count; later attempts are ignored even when good.
 MAX_ATTEMPTS = 3
 
+# Pages whose results a worker holds at once.
+PAGES_AT_ONCE = 50
+
 _ITEM_TYPE = pa.struct(
     [
         ("position", pa.int32()),
@@ -49,16 +52,18 @@ _SCAN_FIELDS = [
 
 def _scanner(keep: list[str]):
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {name: [] for name, _ in _SCAN_FIELDS}
-            for html in batch.column("html").to_pylist():
-                page = scan(html)
-                found["is_timeout"].append(html is None)
-                for name, _ in _SCAN_FIELDS[1:]:
-                    found[name].append(page[name])
-            arrays = [batch.column(k) for k in keep]
-            arrays += [pa.array(found[name], type=t) for name, t in _SCAN_FIELDS]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in _SCAN_FIELDS])
+        for whole in batches:
+            for start in range(0, whole.num_rows, PAGES_AT_ONCE):
+                batch = whole.slice(start, PAGES_AT_ONCE)
+                found = {name: [] for name, _ in _SCAN_FIELDS}
+                for html in batch.column("html"):
+                    page = scan(html.as_py())
+                    found["is_timeout"].append(not html.is_valid)
+                    for name, _ in _SCAN_FIELDS[1:]:
+                        found[name].append(page[name])
+                arrays = [batch.column(k) for k in keep]
+                arrays += [pa.array(found[name], type=t) for name, t in _SCAN_FIELDS]
+                yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in _SCAN_FIELDS])
 
     return scan_batches
 

@@ -236,3 +236,14 @@ def test_workers_get_large_pages_in_small_batches(spark):
     found = [r[0] for r in pages.mapInArrow(sizes, "size bigint").collect()]
     assert sum(found) > 45_000_000
     assert max(found) < session.BATCH_BYTES + 2_000_000
+
+
+def test_a_large_batch_of_pages_comes_out_in_small_parts():
+    pages = [page(articles=article(id=str(i))) if i % 7 else None for i in range(120)]
+    batch = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(120)], "html": pages})
+    parts = list(pg._scanner(["url"])(iter([batch])))
+    assert max(p.num_rows for p in parts) <= pg.PAGES_AT_ONCE < 120
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["url"] for r in rows] == batch.column("url").to_pylist()
+    assert [r["items"] and r["items"][0]["id"] for r in rows] == [str(i) if i % 7 else None for i in range(120)]
+    assert [r["is_timeout"] for r in rows] == [i % 7 == 0 for i in range(120)]
