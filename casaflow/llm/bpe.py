@@ -40,7 +40,8 @@ NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Encoded words kept per worker; the store starts anew when it is full.
+# Encoded words kept per worker, in each of two stores: words seen once, and
+# words seen again.  A store starts anew when it is full.
 WORDS_KEPT = 400_000
 LONGEST_KEPT = 60
 PAIRS_KEPT = 1_000_000
@@ -140,7 +141,12 @@ class Vocabulary:
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one piece of the split pattern."""
-        text = "".join(map(self.bytes.__getitem__, word.encode())) + END
+        if word.isascii() and word.isprintable():  # these stand for themselves
+            text = word + END
+        else:
+            text = "".join(map(self.bytes.__getitem__, word.encode())) + END
+        if (token := self.id_of.get(text)) is not None:
+            return [token]
         longest: list[int | None] = [None] * len(text)
         for last, (token, size) in self.matches.iter(text):
             longest[last - size] = token
@@ -171,34 +177,38 @@ class Vocabulary:
 
 
 class Encoder(dict):
-    """Ids (as bytes of uint32) by blank-free piece of normalised text."""
+    """Ids (as bytes of uint32) by blank-free piece of normalised text.
+
+    Most distinct pieces of a corpus occur only once.  They stay in ``once``, so
+    that they don't push out the common ones.
+    """
 
     def __init__(self, spec: str):
         super().__init__()
         self.vocabulary = v = Vocabulary(spec)
-        self.words: dict[str, bytes] = {}
+        self.once: dict[str, bytes] = {}
         texts = [(t + " ").encode() for t in v.text_of]
         self.ends = np.cumsum([len(t) for t in texts])
         self.lengths = np.array([len(t) for t in texts])
         self.letters = np.frombuffer(b"".join(texts), np.uint8)
 
     def __missing__(self, piece: str) -> bytes:
-        words = self.vocabulary.pattern.findall(piece)
-        found = b"".join([self.words.get(w) or self.new_word(w) for w in words])
+        store: dict[str, bytes] = self
+        if (found := self.once.get(piece)) is None:
+            store, found = self.once, self.new_piece(piece)
         if len(piece) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[piece] = found
+            if len(store) >= WORDS_KEPT:
+                store.clear()
+            store[piece] = found
         return found
 
-    def new_word(self, word: str) -> bytes:
-        found = self.vocabulary.encode_word(word)
-        ids = struct.pack(f"{len(found)}I", *found)
-        if len(word) <= LONGEST_KEPT:
-            if len(self.words) >= WORDS_KEPT:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
+    def new_piece(self, piece: str) -> bytes:
+        # Letters alone are one word, and one word isn't split any further.
+        words = [piece] if piece.isalpha() else self.vocabulary.pattern.findall(piece)
+        if len(words) != 1:
+            return b"".join(map(self.__getitem__, words))
+        found = self.vocabulary.encode_word(piece)
+        return struct.pack(f"{len(found)}I", *found)
 
     def encode_plain(self, text: str) -> bytes:
         text = unicodedata.normalize("NFC", text)

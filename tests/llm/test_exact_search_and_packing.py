@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casaflow.llm import clustering, packing, ranking
+from casaflow.llm import bpe, clustering, packing, ranking
 from casaflow.llm.packing import Capacity
 from casaflow.llm.queries import tokenizer_path, vector_clusters
 
@@ -189,3 +189,22 @@ def test_ranking_index_has_few_grids_a_file(spark, monkeypatch):
     grids = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
     assert sum(grids) > 10
     assert max(grids) <= ranking.GRIDS_PER_FILE
+
+
+def test_common_words_stay_encoded_while_rare_ones_pass(monkeypatch):
+    monkeypatch.setattr(bpe, "WORDS_KEPT", 20)
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        encoder = bpe.Encoder(f.read())
+    encoded: list[str] = []
+    plain = encoder.vocabulary.encode_word
+
+    def counted(word: str) -> list[int]:
+        encoded.append(word)
+        return plain(word)
+
+    monkeypatch.setattr(encoder.vocabulary, "encode_word", counted)
+    rare = ["".join(chr(97 + int(d)) for d in f"{i:03}") + "zq" for i in range(200)]
+    parts = [encoder.encode(f"the cat, the cat, {word}") for word in rare]
+    assert encoded.count("the") == encoded.count("cat") == 1
+    ids = [i for word in ("the", "cat", ",", "the", "cat", ",") for i in plain(word)]
+    assert parts == [np.array([*ids, *plain(word)], np.uint32).tobytes() for word in rare]
