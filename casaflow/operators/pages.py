@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from casaflow import schemas
 from casaflow.functions.htmlscan import scan
 from casaflow.functions.urls import area_of
-from casaflow.session import bound_batches, materialize, ship_by_value
+from casaflow.session import SMALL_BATCH_BYTES, bound_batches, materialize, ship_by_value
 
 # The portal shows this many listings per result page.
 PAGE_SIZE = 30
@@ -84,7 +84,7 @@ def scan_pages(pages: DataFrame) -> DataFrame:
         + [f for f in schemas.SCANNED_PAGE.fields if f.name not in ("url", "attempt")]
     )
     ship_by_value()
-    bound_batches(pages.sparkSession)
+    bound_batches(pages.sparkSession, SMALL_BATCH_BYTES)
     return pages.mapInArrow(_scanner(keep), out_schema)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 16_000_000
+# For steps that read one row at a time and gain nothing from large batches.
+SMALL_BATCH_BYTES = 1_000_000
 # Settings for large runs: adaptive execution re-plans joins and partition
 # counts from measured shuffle sizes and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -54,14 +56,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Send rows to Python workers in batches of about ``BATCH_BYTES`` at most.
+def bound_batches(spark: SparkSession, limit: int = BATCH_BYTES) -> None:
+    """Send rows to Python workers in batches of about ``limit`` bytes at most.
 
     A worker holds several copies of its batch, and as many workers run as an
-    executor has cores.  A limit that the session sets itself stays.
+    executor has cores.  A limit that the session sets itself stays; one set
+    here for an earlier step is replaced.
     """
-    if BATCH_LIMIT not in spark.conf.getAll:
-        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+    if spark.conf.getAll.get(BATCH_LIMIT) in (None, str(BATCH_BYTES), str(SMALL_BATCH_BYTES)):
+        spark.conf.set(BATCH_LIMIT, str(limit))
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -238,6 +238,28 @@ def test_workers_get_large_pages_in_small_batches(spark):
     assert max(found) < session.BATCH_BYTES + 2_000_000
 
 
+def test_page_batches_stay_small_and_leave_other_limits_alone(spark):
+    spark.conf.unset(session.BATCH_LIMIT)
+    pages = spark.range(60, numPartitions=1).selectExpr(
+        "concat('u', id) url", "1 attempt", "repeat('x', 100000) html"
+    )
+    pg.scan_pages(pages)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r[0] for r in pages.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) > 6_000_000
+    assert max(found) < 1_500_000
+    session.bound_batches(spark)
+    assert spark.conf.get(session.BATCH_LIMIT) == str(session.BATCH_BYTES)
+    spark.conf.set(session.BATCH_LIMIT, "5000000")
+    pg.scan_pages(pages)
+    assert spark.conf.get(session.BATCH_LIMIT) == "5000000"
+    spark.conf.unset(session.BATCH_LIMIT)
+
+
 def test_a_large_batch_of_pages_comes_out_in_small_parts():
     pages = [page(articles=article(id=str(i))) if i % 7 else None for i in range(120)]
     batch = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(120)], "html": pages})
