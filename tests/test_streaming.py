@@ -8,7 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from casaflow import schemas
+from casaflow import schemas, session
 from casaflow.operators import pages as pg
 from casaflow.plans import common
 from casaflow.streaming import jobs as sj
@@ -88,6 +88,30 @@ def test_snapshot_listings_and_health_survive_restart(spark, sf0001, scratch):
     assert _rows(health, hcols) == _rows(sj.capture_health_hourly(pages), hcols)
 
 
+def test_capture_health_stream_gets_pages_in_small_batches(spark, scratch, monkeypatch):
+    spark.conf.unset(session.BATCH_LIMIT)
+    incoming = os.path.join(scratch, "incoming")
+    spark.range(60, numPartitions=1).selectExpr(
+        "concat('u', id) url", "1 attempt", "timestamp_ntz'2025-01-03 08:00:00' fetched_at", "repeat('x', 100000) html"
+    ).write.parquet(incoming)
+    scanner = pg._scanner
+
+    def checked(keep):
+        scan = scanner(keep)
+
+        def small(batches):
+            for batch in batches:
+                assert batch.nbytes < 1_500_000, f"a batch of {batch.nbytes} bytes"
+                yield from scan(iter([batch]))
+
+        return small
+
+    monkeypatch.setattr(pg, "_scanner", checked)
+    src = sj.read_stream(spark, incoming, schemas.PAGE_SNAPSHOTS)
+    health = sj.run_capture_health(spark, src, sj.StreamPaths.under(os.path.join(scratch, "health")))
+    assert [(r.n_attempts, r.n_timeouts, r.n_not_good) for r in health.collect()] == [(60, 0, 60)]
+
+
 def test_done_set_stream_matches_batch(spark, odd, scratch):
     from casaflow.operators import frontier
 
