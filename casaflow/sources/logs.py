@@ -49,10 +49,14 @@ def exists(spark: SparkSession, schema, path: str) -> bool:
         raise
 
 
+def _no_rows(spark: SparkSession, schema) -> DataFrame:
+    """An empty table made by Spark itself: ``createDataFrame`` would start a
+    Python worker per core, which stays beside those of the steps that follow."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _create_empty(spark: SparkSession, schema, path: str) -> None:
-    empty = spark.createDataFrame([], schema).withColumn(
-        schemas.MONTH_PARTITION, F.lit(None).cast("date")
-    )
+    empty = _no_rows(spark, schema).withColumn(schemas.MONTH_PARTITION, F.lit(None).cast("date"))
     empty.write.mode("errorifexists").partitionBy(schemas.MONTH_PARTITION).parquet(path)
 
 

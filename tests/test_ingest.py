@@ -152,6 +152,14 @@ def test_child_urls_guard_small_counts(spark):
     assert got == ["v/pagina-2", "v/pagina-3"]
 
 
+def test_empty_logs_are_made_without_python_workers(spark):
+    for schema in (schemas.RAW_LISTINGS, schemas.SCRAPE_JOBS):
+        empty = logstore._no_rows(spark, schema)
+        assert [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in schema]
+        assert "RDD" not in empty._jdf.queryExecution().optimizedPlan().toString()
+        assert empty.isEmpty()
+
+
 def test_log_tables_init_creates_once_and_keeps_rows(spark, sf0001, scratch):
     logs = logstore.LogTables.under(scratch)
     assert len(logstore.init_tables(spark, logs)) == 2
